@@ -68,9 +68,14 @@ def clean_vendor_name(c) -> Column:
     return F.coalesce(F.nullif(titled, F.lit("")), F.lit("Unknown"))
 
 
+def format_pattern(c, pattern: str) -> Column:
+    """``format_number`` with a decimal pattern (no grouping separators unless asked)."""
+    return F.call_function("format_number", _col(c).cast("double"), F.lit(pattern))
+
+
 def plain_decimal(c) -> Column:
     """Shortest decimal text of a double with at least one fraction digit and no exponent."""
-    return F.format_number(_col(c).cast("double"), PLAIN_DECIMAL_PATTERN)
+    return format_pattern(c, PLAIN_DECIMAL_PATTERN)
 
 
 def compact_amount(c) -> Column:
@@ -81,8 +86,8 @@ def compact_amount(c) -> Column:
     """
     x = _col(c).cast("double")
     return (
-        F.when(x >= 1_000_000, F.concat(F.format_number(x / 1_000_000, "0.00"), F.lit("M")))
-        .when(x >= 1_000, F.concat(F.format_number(x / 1_000, "0.00"), F.lit("K")))
+        F.when(x >= 1_000_000, F.concat(format_pattern(x / 1_000_000, "0.00"), F.lit("M")))
+        .when(x >= 1_000, F.concat(format_pattern(x / 1_000, "0.00"), F.lit("K")))
         .otherwise(plain_decimal(x))
     )
 

@@ -105,6 +105,28 @@ def average_rank(
     return df.join(ranks, [*group_cols, value_col], "left")
 
 
+def sorted_positions(
+    df: DataFrame,
+    value_col: str,
+    tiebreak_cols: Sequence[str],
+    descending: bool = False,
+    position_col: str = "position",
+) -> DataFrame:
+    """1-based position of every row sorted by ``value_col``, ties broken by ``tiebreak_cols``.
+
+    Positions come from the rank intervals of the value; only rows that share one
+    value are ordered against each other, inside that value's own partition.
+    Rows with a NULL value get a NULL position.
+    """
+    starts = rank_intervals(df, value_col, descending=descending).select(value_col, "rows_before")
+    within = Window.partitionBy(value_col).orderBy(*tiebreak_cols)
+    return (
+        df.join(starts, value_col, "left")
+        .withColumn(position_col, (F.col("rows_before") + F.row_number().over(within)).cast("long"))
+        .drop("rows_before")
+    )
+
+
 def _position(fraction: float) -> tuple[Column, Column, Column]:
     """0-based lower and upper order-statistic ranks and the interpolation weight."""
     h = (F.col("group_rows") - 1).cast("double") * F.lit(float(fraction))
