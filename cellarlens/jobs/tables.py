@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarlens.jobs import vendor, vendor_analysis
+from cellarlens.plans import runs, validation
 from cellarlens.sources import catalog, files
-from cellarlens.sources.tables import INVOICES, PURCHASES, RAW_TABLES, SALES, table_path
+from cellarlens.sources.tables import INVOICES, PURCHASES, RAW_TABLES, SALES, RawTables, table_path
 from cellarlens.streaming import sales as streams
 
 # Timestamp columns of each raw export, for formats that carry no types.
@@ -94,3 +96,31 @@ def vendor_daily_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchases_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase-line files appended exactly once into a stored table."""
     return streams.purchases_stream_ingest(spark, table_path(data_dir, PURCHASES))
+
+
+def raw_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column and value checks of the six raw exports, with failing counts."""
+    t = RawTables(spark, data_dir)
+    return validation.raw_validation({name: t[name] for name in RAW_TABLES})
+
+
+def vendor_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end vendor job over the raw exports of ``data_dir``."""
+    return runs.vendor_run(spark, data_dir, "full", date_columns=RAW_DATE_COLUMNS)
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor scores written as a headed CSV folder and read back."""
+    scores = vendor_analysis.vendor_scores(spark, data_dir)
+    return files.csv_export(scores, f"{runs.exports_root(spark)}/vendor_scores_export")
+
+
+def notebook_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full product analysis, each result stored as a table."""
+    t = RawTables(spark, data_dir)
+    return runs.notebook_analysis(spark, t.purchases, t.sales, t.invoices, t.price_list)
+
+
+def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor dashboard's tables, stored from the stored vendor summary."""
+    return runs.dashboard_tables(vendor.vendor_summary_clean(spark, data_dir))

@@ -125,6 +125,11 @@ def distribution_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.distribution_stats(_clean(spark, data_dir))
 
 
+def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapiro-Wilk test of vendor sales, margin and turnover."""
+    return statistics.normality_test(_clean(spark, data_dir))
+
+
 def sales_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of vendor profit on sales with fitted values and weights."""
     return statistics.sales_profit_trend(_clean(spark, data_dir))

@@ -13,21 +13,33 @@ from pyspark.sql import types as T
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where table ``name`` keeps its files: its catalog location, else under the warehouse."""
+    if spark.catalog.tableExists(name):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+        if rows:
+            return rows[0].data_type
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + name.lower()
+
+
 def store_table(df: DataFrame, name: str, mode: str = "replace") -> int:
     """Write ``df`` as table ``name`` and return the number of rows written.
 
     ``replace`` leaves exactly these rows, ``append`` adds them to the existing
-    ones, ``fail`` refuses to touch an existing table. The count is observed
-    during the write itself, so the data is read once.
+    ones, ``fail`` refuses to touch an existing table. Files go to a fixed
+    location per table, so a session whose catalog does not know the table yet
+    (a new in-memory catalog over the same warehouse) still replaces or appends
+    to it instead of failing. The count is observed during the write itself.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; use one of {sorted(WRITE_MODES)}")
     spark = df.sparkSession
     if mode == "fail" and spark.catalog.tableExists(name):
         raise FileExistsError(f"table {name} already exists")
+    location = table_location(spark, name)
     observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode(WRITE_MODES[mode]).saveAsTable(name)
+    observed.write.mode(WRITE_MODES[mode]).option("path", location).saveAsTable(name)
     return int(observation.get["rows"])
 
 

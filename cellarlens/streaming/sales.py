@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cellarlens.operators.rollups import money_sum
 from cellarlens.session import checkpoint_root
+from cellarlens.sources.catalog import store_table
 from cellarlens.sources.files import path_is_folder
 
 LATENESS = "60 days"
@@ -77,7 +78,7 @@ def product_sales_stream(
     )
 
     def replace_table(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").saveAsTable(name)
+        store_table(batch, name, "replace")
 
     query = (
         totals.writeStream.outputMode("complete")
