@@ -32,6 +32,8 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if not isinstance(v, (list, tuple, dict)) and pd.isna(v):
+        return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -46,7 +48,7 @@ def _norm(v):
 def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) if not (isinstance(v, float) and pd.isna(v)) else None for v in rec))
+        out.append(tuple(_norm(v) for v in rec))
     return out
 
 
