@@ -6,8 +6,8 @@ runs with an ``availableNow`` trigger: everything that has arrived is processed
 in micro-batches and the query stops. Running the job again resumes from the
 checkpoint, so a stop at any point neither loses nor double-counts rows.
 
-Checkpoints and result tables are named after the job and a digest of the
-source path, so two sources never share progress.
+Checkpoints and sink folders are named after the job (or the given table) and
+a digest of the source path, so two sources never share progress.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ def stream_id(job: str, source: str) -> str:
     return f"{job}_{digest}"
 
 
+def _names(job: str, source: str, table: str | None) -> tuple[str, str]:
+    """(result table, state folder name) for a job over ``source``."""
+    state = stream_id(table or job, source)
+    return (table or state), state
+
+
 def _checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}"
 
@@ -69,7 +75,7 @@ def product_sales_stream(
     complete totals (one row per vendor and brand), so a replayed batch writes
     the same table again.
     """
-    name = table or stream_id("product_sales_stream", source)
+    name, state = _names("product_sales_stream", source, table)
     totals = _source(spark, source, max_files_per_batch).groupBy("VendorNo", "Brand").agg(
         F.sum("SalesQuantity").cast("long").alias("TotalSalesQuantity"),
         money_sum("SalesDollars").alias("TotalSalesDollars"),
@@ -83,7 +89,7 @@ def product_sales_stream(
     query = (
         totals.writeStream.outputMode("complete")
         .foreachBatch(replace_table)
-        .option("checkpointLocation", _checkpoint(spark, name))
+        .option("checkpointLocation", _checkpoint(spark, state))
         .trigger(availableNow=True)
         .start()
     )
@@ -106,8 +112,8 @@ def vendor_daily_sales_stream(
     that partition if the batch is replayed; the result keeps the latest total
     per key.
     """
-    name = table or stream_id("vendor_daily_sales_stream", source)
-    changes_path = f"{checkpoint_root(spark)}/tables/{name}_changes"
+    name, state = _names("vendor_daily_sales_stream", source, table)
+    changes_path = f"{checkpoint_root(spark)}/tables/{state}_changes"
     tz = spark.conf.get("spark.sql.session.timeZone")
     lines = _source(spark, source, max_files_per_batch).select(
         "VendorNo",
@@ -141,7 +147,7 @@ def vendor_daily_sales_stream(
     query = (
         daily.writeStream.outputMode("update")
         .foreachBatch(write_epoch)
-        .option("checkpointLocation", _checkpoint(spark, name))
+        .option("checkpointLocation", _checkpoint(spark, state))
         .trigger(availableNow=True)
         .start()
     )
@@ -169,12 +175,12 @@ def purchases_stream_ingest(
     also registered as table ``table``. Rows repeated inside the source stay
     repeated.
     """
-    name = table or stream_id("purchases_stream_ingest", source)
-    sink = f"{checkpoint_root(spark)}/tables/{name}"
+    name, state = _names("purchases_stream_ingest", source, table)
+    sink = f"{checkpoint_root(spark)}/tables/{state}"
     query = (
         _source(spark, source, max_files_per_batch)
         .writeStream.format("parquet")
-        .option("checkpointLocation", _checkpoint(spark, name))
+        .option("checkpointLocation", _checkpoint(spark, state))
         .trigger(availableNow=True)
         .start(sink)
     )
