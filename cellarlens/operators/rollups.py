@@ -16,14 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def cents(c: str) -> Column:
+    """A dollars-and-cents value as whole cents (``rint`` avoids a BigDecimal per row)."""
+    return F.rint(F.col(c) * 100).cast("long")
+
+
 def money_sum(c: str) -> Column:
     """Exact sum of a dollars-and-cents column; NULL when every value is NULL."""
-    return (F.sum(F.round(F.col(c) * 100).cast("long")) / 100).cast("double")
+    return (F.sum(cents(c)) / 100).cast("double")
 
 
 def money_mean(c: str) -> Column:
     """Exact mean of a dollars-and-cents column over its non-null values."""
-    return (F.sum(F.round(F.col(c) * 100).cast("long")) / 100 / F.count(c)).cast("double")
+    return (F.sum(cents(c)) / 100 / F.count(c)).cast("double")
 
 
 def vendor_purchases(purchases: DataFrame) -> DataFrame:
