@@ -155,3 +155,8 @@ def approx_describe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.approx_describe(
         sales, ["SalesQuantity", "SalesDollars", "SalesPrice", "ExciseTax"]
     )
+
+
+def brand_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor and brand pairs whose unit cost changed during the year."""
+    return insights.brand_price_changes(RawTables(spark, data_dir).purchases)

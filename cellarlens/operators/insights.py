@@ -295,3 +295,24 @@ def path_reconciliation(vendor_clean: DataFrame, product_clean: DataFrame) -> Da
 
 def empty_like(spark, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def brand_price_changes(purchases: DataFrame) -> DataFrame:
+    """Vendor and brand pairs bought at more than one positive unit cost during the year.
+
+    Per pair: how many distinct costs, the cost on the earliest and on the latest
+    order date (ties on a date go to the lower cost first and the higher cost
+    last), the change in percent, and units and dollars bought. One grouped pass
+    over the purchase lines, partially aggregated before the shuffle.
+    """
+    priced = purchases.where(F.col("PurchasePrice") > 0)
+    grouped = priced.groupBy("VendorNumber", "Brand").agg(
+        F.count_distinct("PurchasePrice").alias("prices"),
+        F.min_by("PurchasePrice", F.struct("PODate", "PurchasePrice")).alias("first_price"),
+        F.max_by("PurchasePrice", F.struct("PODate", "PurchasePrice")).alias("last_price"),
+        F.sum("Quantity").cast("long").alias("units"),
+        money_sum("Dollars").alias("dollars"),
+    )
+    return grouped.where(F.col("prices") > 1).withColumn(
+        "change_pct", (F.col("last_price") - F.col("first_price")) / F.col("first_price") * 100
+    )

@@ -4,6 +4,7 @@ import pytest
 from oracle import SQL_DIR, assert_same_rows, duckdb_frame, reference_sql
 
 from cellarlens.jobs import product as product_jobs
+from cellarlens.jobs import product_analysis as product_analysis_jobs
 from cellarlens.jobs import vendor as vendor_jobs
 from cellarlens.jobs import vendor_analysis as vendor_analysis_jobs
 
@@ -21,6 +22,7 @@ JOBS = {
     "product_summary": product_jobs.product_summary,
     "product_summary_clean": product_jobs.product_summary_clean,
     "numeric_columns": vendor_analysis_jobs.numeric_columns,
+    "brand_price_changes": product_analysis_jobs.brand_price_changes,
 }
 
 
