@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellarlens.functions.quantiles import exact_quantiles
 from cellarlens.operators.rollups import money_sum
 
 
@@ -102,7 +103,6 @@ def executive_summary(clean: DataFrame) -> DataFrame:
 
 _SIMPLE_AGGREGATES = {
     "mean": F.avg,
-    "median": F.median,
     "min": F.min,
     "max": F.max,
     "count": F.count,
@@ -112,7 +112,7 @@ _SIMPLE_AGGREGATES = {
     "nunique": F.count_distinct,
 }
 
-AGGREGATE_FUNCTIONS = ("sum", "size", "first", "last", *_SIMPLE_AGGREGATES)
+AGGREGATE_FUNCTIONS = ("sum", "size", "first", "last", "median", *_SIMPLE_AGGREGATES)
 
 
 def _named_aggregate(func: str, column: str, dtype: T.DataType, order_col: str | None) -> Column:
@@ -154,8 +154,20 @@ def aggregate_by_category(
             prepared = prepared.withColumn(
                 column, F.when(~F.isnan(column), F.col(column))
             )
+    unknown = set(agg_cols.values()) - set(AGGREGATE_FUNCTIONS)
+    if unknown:
+        raise ValueError(
+            f"unsupported aggregate function {sorted(unknown)}; use one of {sorted(AGGREGATE_FUNCTIONS)}"
+        )
     aggs = [
         _named_aggregate(f, c, df.schema[c].dataType, order_col).alias(c)
         for c, f in agg_cols.items()
+        if f != "median"
     ]
-    return prepared.groupBy(group_col).agg(*aggs)
+    out = prepared.groupBy(group_col).agg(*aggs) if aggs else prepared.select(group_col).distinct()
+    # Medians come from the distributed exact quantile job, one join per measure.
+    for c, f in agg_cols.items():
+        if f == "median":
+            med = exact_quantiles(prepared, c, [0.5], [c], [group_col]).drop("n")
+            out = out.join(med, group_col, "left")
+    return out.select(group_col, *agg_cols)

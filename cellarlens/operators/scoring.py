@@ -156,6 +156,29 @@ def segment_summary(segmented: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
+_PRODUCT_TIES = ("VendorNumber", "VendorName", "Brand", "Description", "PurchasePrice", "ActualPrice", "Volume")
+
+# Display orders of the stored results as (column, descending), with tie keys that make them total.
+DISPLAY_ORDERS = {
+    "vendors": (("TotalSalesDollars", True), ("VendorNumber", False)),
+    "products": (("TotalPurchaseDollars", True), *[(c, False) for c in _PRODUCT_TIES]),
+    "scores": (("Rank", False), ("TotalSalesDollars", True), ("VendorNumber", False)),
+    "brands": (("TotalSalesDollars", False), ("Description", False)),
+}
+
+
+def sorted_summary(df: DataFrame, kind: str) -> DataFrame:
+    """Sort a result for display or export; apply as the last step only.
+
+    A full sort is a range shuffle, so stored tables are kept unsorted and only
+    exports and reports are ordered.
+    """
+    if kind not in DISPLAY_ORDERS:
+        raise ValueError(f"unknown summary kind {kind!r}; use one of {sorted(DISPLAY_ORDERS)}")
+    order = [F.desc_nulls_last(c) if desc else F.asc_nulls_last(c) for c, desc in DISPLAY_ORDERS[kind]]
+    return df.orderBy(*order)
+
+
 def numbered_top(df: DataFrame, order: Sequence[Column], n: int, position: str = "position") -> DataFrame:
     """The first ``n`` rows under ``order`` with their 1-based position.
 

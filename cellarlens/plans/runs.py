@@ -77,7 +77,7 @@ def vendor_run(
     segments = scoring.segment_vendors(scored)
     segments.groupBy("Segment").count().collect()
     target = export_path or f"{exports_root(spark)}/{VENDOR_SCORES_TABLE}"
-    files.csv_export(scored.orderBy("Rank", F.desc("TotalSalesDollars"), "VendorNumber"), target)
+    files.csv_export(scoring.sorted_summary(scored, "scores"), target)
     return scored.select("VendorNumber", "VendorName", "TotalSalesDollars", "GrossProfit", "OverallScore", "Rank")
 
 
