@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 
 from cellarlens.operators.rollups import money_sum
 from cellarlens.session import checkpoint_root
-from cellarlens.sources.catalog import store_table
 from cellarlens.sources.files import path_is_folder
 
 LATENESS = "60 days"
 
+# Names how a stream's state and results are laid out in the checkpoint folder; it
+# is part of every state folder's name, so state written under another layout is
+# never picked up.
+STATE_LAYOUT = "state+results-in-checkpoint-root"
+
 
 def stream_id(job: str, source: str) -> str:
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    digest = hashlib.sha1(f"{source.rstrip('/')}|{STATE_LAYOUT}".encode()).hexdigest()[:10]
     return f"{job}_{digest}"
 
 
@@ -71,11 +75,13 @@ def product_sales_stream(
     """Running per vendor-and-brand sales totals over arriving sale-line files.
 
     Every row counts, late and repeated ones included. The aggregation state
-    lives in the checkpoint; each micro-batch replaces the result table with the
-    complete totals (one row per vendor and brand), so a replayed batch writes
-    the same table again.
+    lives in the checkpoint; each micro-batch replaces the result files, kept
+    beside that state, with the complete totals (one row per vendor and brand),
+    so a replayed batch writes the same result again and a new session finds
+    the result its checkpoint describes. The files are registered as ``table``.
     """
     name, state = _names("product_sales_stream", source, table)
+    result_path = f"{checkpoint_root(spark)}/tables/{state}"
     totals = _source(spark, source, max_files_per_batch).groupBy("VendorNo", "Brand").agg(
         F.sum("SalesQuantity").cast("long").alias("TotalSalesQuantity"),
         money_sum("SalesDollars").alias("TotalSalesDollars"),
@@ -84,7 +90,7 @@ def product_sales_stream(
     )
 
     def replace_table(batch: DataFrame, _epoch: int) -> None:
-        store_table(batch, name, "replace")
+        batch.write.mode("overwrite").parquet(result_path)
 
     query = (
         totals.writeStream.outputMode("complete")
@@ -94,7 +100,9 @@ def product_sales_stream(
         .start()
     )
     _run(query)
-    return spark.table(name)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=result_path, source="parquet")
+    return spark.read.parquet(result_path)
 
 
 def vendor_daily_sales_stream(
