@@ -12,6 +12,7 @@ COLUMNS = (
     "AvgSalesPrice double, BeginInventory long, EndInventory long, AvgPurchasePrice double, "
     "MinPrice double, MaxPrice double"
 )
+# made-up vendor figures for the test, chosen so results can be worked out by hand
 ROWS = [
     (1, "Vendor A", 100, 10000.0, 500, 90, 12000.0, 450, 26.67, 100, 150, 20.0, 18.0, 22.0),
     (2, "Vendor B", 200, 20000.0, 1000, 180, 25000.0, 900, 27.78, 200, 300, 20.0, 18.0, 22.0),
