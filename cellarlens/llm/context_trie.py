@@ -20,6 +20,8 @@ from cellarlens.llm.text_arrays import mixed
 #: Longest string (context and the byte it predicts) that fits the integer form.
 MOST_BYTES = 7
 END = b"\n"
+#: Taken from the count of each byte that a context knows, and given to the escape.
+DISCOUNT = 0.25
 
 
 def word_stream(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,8 +116,8 @@ class ContextTrie:
         distinct = np.diff(np.append(first, len(keys))).astype(np.float64)
         seen = strings.find(contexts)
         follows = np.maximum(kept, np.where(seen >= 0, n[seen] if len(n) else 0, 0))
-        total = follows + distinct
-        escapes = distinct + follows - kept
+        total = follows
+        escapes = DISCOUNT * distinct + follows - kept
 
         # What remains of the next shorter context once this one's followers are excluded.
         tail = (low & ((np.uint64(1) << ((length - np.uint64(1)) * np.uint64(8))) - np.uint64(1))) | shorter
@@ -127,16 +129,16 @@ class ContextTrie:
         parent_key = (contexts & ((np.uint64(1) << (less * np.uint64(8))) - np.uint64(1))) | (less << np.uint64(56))
         lookup = Lookup(contexts)
         parent = lookup.find(parent_key)
-        next_total = total[parent] - excluded - distinct if len(total) else total
-        next_escape = escapes[parent] - distinct if len(total) else total
-        certain = (next_total < 0.5) | (next_escape < 0.5)
-        log = lambda x: np.log(np.where(certain, 1, np.maximum(x, 1))).astype(np.float32)
+        next_total = total[parent] - excluded if len(total) else total
+        next_escape = escapes[parent] - DISCOUNT * distinct if len(total) else total
+        certain = (next_total < 0.1) | (next_escape < 0.1)
+        log = lambda x: np.log(np.where(certain, 1, x)).astype(np.float32)
         of = np.repeat(np.arange(len(contexts)), distinct.astype(np.int64))
         return cls(
             depth,
             strings,
-            (np.log(n) - np.log(total[of])).astype(np.float32),
-            np.log(n).astype(np.float32),
+            (np.log(n - DISCOUNT) - np.log(total[of])).astype(np.float32),
+            np.log(n - DISCOUNT).astype(np.float32),
             lookup,
             (np.log(escapes) - np.log(total)).astype(np.float32),
             log(next_total),

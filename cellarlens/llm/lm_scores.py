@@ -20,11 +20,13 @@ from cellarlens.llm.storage import stored
 from cellarlens.llm.text_arrays import LOWER, TextSlice, find_words, hash_words, text_slices
 
 #: Bytes that predict the next one, at most.
-DEPTH = 5
+DEPTH = 6
 #: Strings in the trie, and words whose counts every task holds, at most.
-MOST_STRINGS, MOST_WORDS = 1 << 20, 1 << 18
+MOST_STRINGS, MOST_WORDS = 1 << 21, 1 << 18
 #: Distinct keys that a task gathers before it passes their counts on.
 _HELD_KEYS = 1 << 21
+#: Bytes of text scored at once: strings that recur in them are scored once.
+_SLICE = 2 << 20
 #: Stands for the end of a text among word hashes.
 END_WORD = np.uint64(1)
 
@@ -132,7 +134,7 @@ def language_scores(docs: DataFrame, training: DataFrame, carry: tuple[str, ...]
         row = TaskContext.get().partitionId() << 40
         lookup, logs = known_words.value
         for batch in batches:
-            for piece in text_slices(batch.column("text")):
+            for piece in text_slices(batch.column("text"), _SLICE):
                 hashes, first = _text_words(piece)
                 # The end of each text goes after its words.
                 hashes, first = np.insert(hashes, first[1:], END_WORD), first + np.arange(len(first))
