@@ -8,10 +8,11 @@ frequent are looked up in the same way; the others meet their counts in a join.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from cellarlens.llm.text_arrays import LOWER, TextSlice, find_words, hash_words,
 #: Bytes that predict the next one, at most.
 DEPTH = 6
 #: Strings in the trie, and words whose counts every task holds, at most.
-MOST_STRINGS, MOST_WORDS = 1 << 21, 1 << 18
+MOST_STRINGS, MOST_WORDS = 1 << 20, 1 << 18
 #: Distinct keys that a task gathers before it passes their counts on.
 _HELD_KEYS = 1 << 21
 #: Bytes of text scored at once: strings that recur in them are scored once.
@@ -91,8 +92,26 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.filter(step >= least) if least is not None else counts.limit(0)
 
 
-def train_trie(docs: DataFrame, depth: int = DEPTH, most: int = MOST_STRINGS) -> ContextTrie:
-    """A context trie from the counts of all strings of up to ``depth`` + 1 bytes in ``docs``."""
+@lru_cache(maxsize=2)
+def _word_table(shared: Broadcast) -> tuple[Lookup, np.ndarray]:
+    keys, counts = shared.value
+    return Lookup(keys), np.log10(counts + 1.0)
+
+
+@lru_cache(maxsize=2)
+def _trie(shared: Broadcast, depth: int) -> ContextTrie:
+    """Built once per Python worker: counts are a fraction of the trie's size to send and store."""
+    return ContextTrie.build(*shared.value, depth)
+
+
+def _shared_counts(counts: DataFrame) -> Broadcast:
+    table = counts.toArrow()
+    keys, n = table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
+    return counts.sparkSession.sparkContext.broadcast((keys, n))
+
+
+def string_counts(docs: DataFrame, depth: int = DEPTH, most: int = MOST_STRINGS) -> DataFrame:
+    """Counts of the most frequent strings of up to ``depth`` + 1 bytes, for a context trie."""
 
     def strings(piece: TextSlice) -> np.ndarray:
         data, positions, _ = _stream(piece, depth)
@@ -102,8 +121,7 @@ def train_trie(docs: DataFrame, depth: int = DEPTH, most: int = MOST_STRINGS) ->
     low = lambda size: F.col("key").bitwiseAND(F.lit((1 << (8 * size)) - 1)).bitwiseOR(F.lit(size << 56))
     every = longest.select(F.explode(F.array(*[low(size) for size in range(1, depth + 2)])).alias("key"), "n")
     counts = stored(every.groupBy("key").agg(F.sum("n").alias("n")), "strings")
-    table = most_frequent(counts, most).toArrow()
-    return ContextTrie.build(table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy(), depth)
+    return most_frequent(counts, most)
 
 
 def language_scores(docs: DataFrame, training: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -115,7 +133,6 @@ def language_scores(docs: DataFrame, training: DataFrame, carry: tuple[str, ...]
     probability by add-one word counts) and ``score`` (log10 probability by the trie, which
     spells words out byte by byte). Without training text all bytes are equally likely.
     """
-    context = docs.sparkSession.sparkContext
 
     def tokens(piece: TextSlice) -> np.ndarray:
         return np.append(_text_words(piece)[0], np.full(len(piece), END_WORD))
@@ -123,16 +140,12 @@ def language_scores(docs: DataFrame, training: DataFrame, carry: tuple[str, ...]
     vocabulary = stored(_counted(training, tokens), "words")
     distinct, total = vocabulary.agg(F.count("*"), F.sum("n")).first()
     total = total or 0
-    frequent = most_frequent(vocabulary, MOST_WORDS)
-    table = frequent.toArrow()
-    known_words = context.broadcast(
-        (Lookup(table.column("key").to_numpy().view(np.uint64)), np.log10(table.column("n").to_numpy() + 1.0))
-    )
-    trie = context.broadcast(train_trie(training))
+    frequent = _shared_counts(most_frequent(vocabulary, MOST_WORDS))
+    strings = _shared_counts(string_counts(training))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        lookup, logs = known_words.value
+        (lookup, logs), trie = _word_table(frequent), _trie(strings, DEPTH)
         for batch in batches:
             for piece in text_slices(batch.column("text"), _SLICE):
                 hashes, first = _text_words(piece)
@@ -142,7 +155,7 @@ def language_scores(docs: DataFrame, training: DataFrame, carry: tuple[str, ...]
                 known = place >= 0
                 value = np.where(known, logs[place] if len(logs) else 0.0, 0.0)
                 rare = np.append(0, np.cumsum(~known))[first]
-                data, positions, begin = _stream(piece, trie.value.depth)
+                data, positions, begin = _stream(piece, trie.depth)
                 own = [batch.column(c).slice(piece.first_row, len(piece)) for c in ("doc_id", *carry)]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -152,7 +165,7 @@ def language_scores(docs: DataFrame, training: DataFrame, carry: tuple[str, ...]
                         pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])),
                         pa.array(np.add.reduceat(value, first[:-1])),
                         pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(hashes[~known].view(np.int64))),
-                        pa.array(np.add.reduceat(trie.value.log_probability(data, positions), begin) / np.log(10)),
+                        pa.array(np.add.reduceat(trie.log_probability(data, positions), begin) / np.log(10)),
                     ],
                     ["doc_id", *carry, "row", "n_tokens", "n_frequent", "frequent_sum", "rare", "score"],
                 )
