@@ -170,11 +170,13 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     expected = F.col("n") * base
     chance = F.col("toxic") * F.log(F.col("toxic") / expected) - F.col("toxic") + expected
     strong = counts.filter((F.col("toxic") > expected) & (chance > float(np.log(tried + 1))))
-    table = counts.join(strong.select("root").distinct(), "root", "left_semi").toPandas().sort_values("level")
+    # A beginning in one or two documents says no more than the shorter one it starts with.
+    related = counts.filter("n > 2").join(strong.select("root").distinct(), "root", "left_semi")
+    table = related.select("level", "key", "parent", "n", "toxic").toArrow().sort_by("level")
     rates: dict[int, float] = {}
-    for row in table.itertuples():
-        prior = rates.get(row.parent, base) if row.level else base
-        rates[row.key] = (row.toxic + PRIOR_DOCUMENTS * prior) / (row.n + PRIOR_DOCUMENTS)
+    for level, key, parent, n, hits in zip(*(c.to_pylist() for c in table.columns), strict=True):
+        prior = rates.get(parent, base) if level else base
+        rates[key] = (hits + PRIOR_DOCUMENTS * prior) / (n + PRIOR_DOCUMENTS)
     keys = np.array(list(rates), np.int64).view(np.uint64)
     p = np.clip(np.array(list(rates.values())), 1e-6, 1 - 1e-6)
     odds = np.log(p / (1 - p)) - np.log(base / (1 - base))
