@@ -155,7 +155,9 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     labelled = labelled.filter("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     count = labelled.count()
     share = min(1.0, SAMPLE_DOCUMENTS / max(count, 1))
-    sample = stored(labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 20)) < int(share * (1 << 20))), "toxicity")
+    drawn = labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 20)) < int(share * (1 << 20)))
+    # Copies of one toxic text would make its ordinary words look toxic.
+    sample = stored(drawn.dropDuplicates(["text", "toxic"]), "toxicity")
     n, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     base = ((toxic or 0) + 0.5) / (n + 1)
 
@@ -169,7 +171,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     tried = counts.filter("n > 2").count()
     expected = F.col("n") * base
     chance = F.col("toxic") * F.log(F.col("toxic") / expected) - F.col("toxic") + expected
-    strong = counts.filter((F.col("toxic") > expected) & (chance > float(np.log(tried + 1))))
+    strong = counts.filter((F.col("toxic") > F.greatest(expected, F.col("n") / 2)) & (chance > float(np.log(tried + 1))))
     # A beginning in one or two documents says no more than the shorter one it starts with.
     related = counts.filter("n > 2").join(strong.select("root").distinct(), "root", "left_semi")
     table = related.select("level", "key", "parent", "n", "toxic").toArrow().sort_by("level")
