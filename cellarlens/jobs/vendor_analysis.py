@@ -130,6 +130,12 @@ def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.normality_test(_clean(spark, data_dir))
 
 
+def moment_normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normality of sales, margin and turnover from the skewness and kurtosis of all vendors."""
+    columns = ["TotalSalesDollars", "ProfitMargin", "StockTurnover"]
+    return statistics.moment_normality_test(_clean(spark, data_dir), columns)
+
+
 def sales_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of vendor profit on sales with fitted values and weights."""
     return statistics.sales_profit_trend(_clean(spark, data_dir))

@@ -56,10 +56,14 @@ def product_summary(
     )
 
 
+#: Plain decimal numbers; casts alone would also take forms like 750d.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def volume_as_number(volume: Column) -> Column:
     """Volume text as a double; outer blanks are allowed, other text fails the job."""
     text = strip_text(volume)
-    parsed = text.try_cast("double")
+    parsed = F.when(text.rlike(NUMBER), text.try_cast("double"))
     return F.when(
         volume.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit("Volume is not a number: '"), volume, F.lit("'"))),

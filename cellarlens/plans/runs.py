@@ -143,17 +143,17 @@ def notebook_analysis(spark: SparkSession, purchases, sales, invoices, price_lis
 
 
 def dashboard_tables(
-    clean: DataFrame, top: int = 10, share_of: int = 8, corr_columns: int = 10
+    clean: DataFrame, top: int = 10, share_of: int = 8
 ) -> DataFrame:
     """Store the tables behind the vendor dashboard, each as ``dashboard_<name>``.
 
     Top vendors by sales, a 30-bin margin histogram over all vendors, the
-    correlation matrix of the first ``corr_columns`` numeric columns (lower
+    correlation matrix of all numeric columns (lower
     triangle with diagonal), the sales-profit trend and the market share of the
     top ``share_of`` vendors plus the rest.
     """
     spark = clean.sparkSession
-    numeric = [f.name for f in clean.schema.fields if isinstance(f.dataType, T.NumericType)][:corr_columns]
+    numeric = [f.name for f in clean.schema.fields if isinstance(f.dataType, T.NumericType)]
     order = F.array(*[F.lit(c) for c in numeric])
     lower = statistics.correlation_matrix(clean, numeric).where(
         F.array_position(order, F.col("col1")) >= F.array_position(order, F.col("col2"))

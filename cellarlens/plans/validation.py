@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellarlens.functions.expressions import strip_text
+from cellarlens.plans.product import NUMBER
 
 # Columns each raw export must carry for the two rollups.
 REQUIRED_COLUMNS = {
@@ -68,9 +69,11 @@ def raw_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
         ]
         if name == "purchase_prices" and "Volume" in df.columns:
             text = strip_text(F.col("Volume").cast("string"))
-            bad = F.col("Volume").isNotNull() & text.try_cast("double").isNull()
+            bad = F.col("Volume").isNotNull() & ~text.rlike(NUMBER)
             checks.append(_row(name, "volume_not_numeric", rows, F.count_if(bad)))
-        if name == "purchases" and {"Brand", "PurchasePrice"} <= set(df.columns):
+        if name == "purchases" and {"Brand", "PurchasePrice"} <= set(df.columns) and (
+            "Brand" in tables["purchase_prices"].columns
+        ):
             priced = df.where(F.col("PurchasePrice") > 0).select("Brand")
             listed = tables["purchase_prices"].select("Brand").distinct()
             flagged = priced.join(listed, "Brand", "left_anti").agg(F.count(F.lit(1)).alias("bad"))
@@ -94,7 +97,3 @@ def assert_valid(report: DataFrame, checks=BLOCKING_CHECKS) -> None:
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.check_name}={r.failing}" for r in bad)
         raise ValueError(f"raw exports failed validation: {detail}")
-
-
-def read_stored_tables(spark: SparkSession, names) -> dict[str, DataFrame]:
-    return {n: spark.table(n) for n in names}

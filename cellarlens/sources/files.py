@@ -127,7 +127,7 @@ def csv_scan(
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no such file: {path}")
-    raw = spark.read.options(**_CSV_READ).option("multiLine", str(multi_line).lower()).csv(path)
+    raw = spark.read.options(**_CSV_READ).option("multiLine", str(multi_line).lower()).option("columnPruning", "false").csv(path)
     blanked = raw.select(
         *[F.when(F.col(c).isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c) for c in raw.columns]
     )
@@ -136,9 +136,12 @@ def csv_scan(
         declared.setdefault(c, "timestamp_ntz")
     rest = [c for c in raw.columns if c not in declared]
     types = {**(_infer_types(blanked, rest) if infer else {c: "string" for c in rest}), **declared}
-    return blanked.select(
+    typed = blanked.select(
         *[F.col(c) if types[c] == "string" else _checked_cast(c, types[c]) for c in raw.columns]
     )
+    # Later queries may read only some columns; this pass finds misfits in any of them.
+    typed.agg(*[F.count(c) for c in typed.columns]).collect()
+    return typed
 
 
 def format_scan(spark: SparkSession, path: str, date_columns: Sequence[str] = ()) -> DataFrame:
@@ -225,11 +228,18 @@ def ingest_manifest(
     return spark.createDataFrame(loaded, _INGEST_SCHEMA)
 
 
-def ingest_directory(spark: SparkSession, folder: str) -> DataFrame:
+#: Columns of known exports that hold text even where it looks like a number.
+TEXT_COLUMNS = {"purchase_prices": ("Volume",)}
+
+
+def ingest_directory(
+    spark: SparkSession, folder: str, text_columns: Mapping[str, Sequence[str]] = TEXT_COLUMNS
+) -> DataFrame:
     """Load every ``*.csv`` entry of ``folder`` (not recursive) into a table named by its stem.
 
     A file that cannot be read or stored is reported as 'failed' and the rest
-    still load. Returns (table, rows, status) per CSV entry.
+    still load. ``text_columns`` names, by file stem, columns to keep as they are written.
+    Returns (table, rows, status) per CSV entry.
     """
     results = []
     for name, path in list_folder(spark, folder):
@@ -237,7 +247,8 @@ def ingest_directory(spark: SparkSession, folder: str) -> DataFrame:
             continue
         stem = name[: -len(".csv")]
         try:
-            rows = store_table(csv_scan(spark, path), stem, "replace")
+            texts = dict.fromkeys(text_columns.get(stem.lower(), ()), "string")
+            rows = store_table(csv_scan(spark, path, dtypes=texts), stem, "replace")
             results.append((stem, rows, "ok"))
         except Exception:
             results.append((stem, None, "failed"))

@@ -21,22 +21,28 @@ from cellarlens.operators.rollups import money_sum
 from cellarlens.session import checkpoint_root
 from cellarlens.sources.files import path_is_folder
 
-LATENESS = "60 days"
-
 # Names how a stream's state and results are laid out in the checkpoint folder; it
 # is part of every state folder's name, so state written under another layout is
 # never picked up.
-STATE_LAYOUT = "state+results-in-checkpoint-root"
+STATE_LAYOUT = "results-and-daily-additions-in-checkpoint-root"
+
 
+def stream_id(spark: SparkSession, job: str, source: str) -> str:
+    """Name of a job's progress over ``source``.
 
-def stream_id(job: str, source: str) -> str:
-    digest = hashlib.sha1(f"{source.rstrip('/')}|{STATE_LAYOUT}".encode()).hexdigest()[:10]
+    A folder keeps its progress while files are added. A single file that is exported anew is
+    another source, told by its length and time, and is read from the start.
+    """
+    version = ""
+    if not path_is_folder(spark, source):
+        version = spark.read.format("binaryFile").load(source).select("length", "modificationTime").first()
+    digest = hashlib.sha1(f"{source.rstrip('/')}|{version}|{STATE_LAYOUT}".encode()).hexdigest()[:10]
     return f"{job}_{digest}"
 
 
-def _names(job: str, source: str, table: str | None) -> tuple[str, str]:
+def _names(spark: SparkSession, job: str, source: str, table: str | None) -> tuple[str, str]:
     """(result table, state folder name) for a job over ``source``."""
-    state = stream_id(table or job, source)
+    state = stream_id(spark, table or job, source)
     return (table or state), state
 
 
@@ -60,6 +66,14 @@ def _source(spark: SparkSession, source: str, max_files_per_batch: int | None) -
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def _register(spark: SparkSession, name: str, path: str) -> None:
+    """Let table ``name`` show the files at ``path``."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -80,7 +94,7 @@ def product_sales_stream(
     so a replayed batch writes the same result again and a new session finds
     the result its checkpoint describes. The files are registered as ``table``.
     """
-    name, state = _names("product_sales_stream", source, table)
+    name, state = _names(spark, "product_sales_stream", source, table)
     result_path = f"{checkpoint_root(spark)}/tables/{state}"
     totals = _source(spark, source, max_files_per_batch).groupBy("VendorNo", "Brand").agg(
         F.sum("SalesQuantity").cast("long").alias("TotalSalesQuantity"),
@@ -100,8 +114,7 @@ def product_sales_stream(
         .start()
     )
     _run(query)
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=result_path, source="parquet")
+    _register(spark, name, result_path)
     return spark.read.parquet(result_path)
 
 
@@ -113,59 +126,47 @@ def vendor_daily_sales_stream(
 ) -> DataFrame:
     """Daily lines, units and dollars per vendor, kept current as sale lines arrive.
 
-    ``sale_day`` is the calendar date of the zone-less SalesDate. Rows up to 60
-    days older than the newest seen are added to their own day; older days are
-    finalised and leave the state store. Each micro-batch writes the updated
-    (vendor, day) totals into its own epoch partition of a change log, replacing
-    that partition if the batch is replayed; the result keeps the latest total
-    per key.
+    ``sale_day`` is the calendar date of the zone-less SalesDate. Each micro-batch writes what it
+    adds to each vendor's days into a partition of its own, replacing that partition if the batch
+    is replayed; the result sums the partitions. So a line counts on its own day however late it
+    comes, and no state is kept between batches.
     """
-    name, state = _names("vendor_daily_sales_stream", source, table)
-    changes_path = f"{checkpoint_root(spark)}/tables/{state}_changes"
-    tz = spark.conf.get("spark.sql.session.timeZone")
+    _, state = _names(spark, "vendor_daily_sales_stream", source, table)
+    added_path = f"{checkpoint_root(spark)}/tables/{state}_added"
     lines = _source(spark, source, max_files_per_batch).select(
-        "VendorNo",
-        "SalesQuantity",
-        "SalesDollars",
-        F.to_date("SalesDate").alias("sale_day"),
-        # The same wall-clock reading as an instant in UTC, so daily windows fall on
-        # calendar days whatever the session time zone is.
-        F.to_utc_timestamp(F.col("SalesDate").cast("timestamp"), tz).alias("event_time"),
-    )
-    daily = (
-        lines.withWatermark("event_time", LATENESS)
-        .groupBy("VendorNo", F.window("event_time", "1 day").alias("w"), "sale_day")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("SalesQuantity").cast("long").alias("units"),
-            money_sum("SalesDollars").alias("dollars"),
-        )
-        .drop("w")
+        "VendorNo", "SalesQuantity", "SalesDollars", F.to_date("SalesDate").alias("sale_day")
     )
 
-    def write_epoch(batch: DataFrame, epoch: int) -> None:
+    def write_batch(batch: DataFrame, epoch: int) -> None:
         (
-            batch.withColumn("epoch", F.lit(epoch).cast("long"))
+            batch.groupBy("VendorNo", "sale_day")
+            .agg(
+                F.count(F.lit(1)).alias("lines"),
+                F.sum("SalesQuantity").cast("long").alias("units"),
+                F.sum(F.rint(F.col("SalesDollars") * 100).cast("long")).alias("cents"),
+            )
+            .withColumn("epoch", F.lit(epoch).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch")
-            .parquet(changes_path)
+            .parquet(added_path)
         )
 
     query = (
-        daily.writeStream.outputMode("update")
-        .foreachBatch(write_epoch)
+        lines.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", _checkpoint(spark, state))
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    latest = F.max_by(F.struct("lines", "units", "dollars"), "epoch")
     return (
-        spark.read.parquet(changes_path)
+        spark.read.parquet(added_path)
         .groupBy("VendorNo", "sale_day")
-        .agg(latest.alias("v"))
-        .select("VendorNo", "sale_day", "v.lines", "v.units", "v.dollars")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("units").alias("units"),
+            (F.sum("cents") / 100).alias("dollars"),
+        )
     )
 
 
@@ -183,7 +184,7 @@ def purchases_stream_ingest(
     also registered as table ``table``. Rows repeated inside the source stay
     repeated.
     """
-    name, state = _names("purchases_stream_ingest", source, table)
+    name, state = _names(spark, "purchases_stream_ingest", source, table)
     sink = f"{checkpoint_root(spark)}/tables/{state}"
     query = (
         _source(spark, source, max_files_per_batch)
@@ -193,6 +194,5 @@ def purchases_stream_ingest(
         .start(sink)
     )
     _run(query)
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=sink, source="parquet")
+    _register(spark, name, sink)
     return spark.read.parquet(sink)

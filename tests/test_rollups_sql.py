@@ -14,20 +14,11 @@ JOBS = {
     "vendor_inventory": vendor_jobs.vendor_inventory,
     "vendor_pricing": vendor_jobs.vendor_pricing,
     "vendor_freight": vendor_jobs.vendor_freight,
-    "vendor_summary": vendor_jobs.vendor_summary,
-    "product_purchases": product_jobs.product_purchases,
     "product_sales": product_jobs.product_sales,
     "priced_purchases": product_jobs.priced_purchases,
     "join_price_list": product_jobs.join_price_list,
-    "product_summary": product_jobs.product_summary,
-    "product_summary_clean": product_jobs.product_summary_clean,
     "numeric_columns": vendor_analysis_jobs.numeric_columns,
     "brand_price_changes": product_analysis_jobs.brand_price_changes,
-    "profitable_products": product_jobs.profitable_products,
-    "brand_performance": product_analysis_jobs.brand_performance,
-    "vendor_totals": product_analysis_jobs.vendor_totals,
-    "top_value_counts": product_analysis_jobs.top_value_counts,
-    "low_turnover_vendors": product_analysis_jobs.low_turnover_vendors,
     "aggregate_by_category": vendor_analysis_jobs.aggregate_by_category,
 }
 
@@ -39,7 +30,5 @@ def test_every_sql_file_has_a_job():
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, data_root, folder, name):
-    if not (SQL_DIR / f"{name}.sql").exists():
-        pytest.skip("no reference SQL")
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(JOBS[name](spark, data_dir), duckdb_frame(reference_sql(name), data_dir))

@@ -1,8 +1,11 @@
 """Streaming rollups equal their batch versions, including after a stop and restart."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cellarlens.operators.rollups import product_sales
@@ -36,15 +39,42 @@ def test_product_sales_stream_resumes_without_double_counting(spark, sf0001):
     assert sorted(again.collect()) == sorted(expected.collect())
 
 
-def test_vendor_daily_stream_matches_batch_grouping(spark, sf0001):
-    source, src = _split_source(spark, sf0001)
-    got = streams.vendor_daily_sales_stream(spark, source, "vds_test", max_files_per_batch=1)
-    expected = src.groupBy("VendorNo", F.to_date("SalesDate").alias("sale_day")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("SalesQuantity").alias("units")
-    )
-    assert sorted((r.VendorNo, r.sale_day, r.lines, r.units) for r in got.collect()) == sorted(
-        (r.VendorNo, r.sale_day, r.lines, r.units) for r in expected.collect()
-    )
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_daily_stream_keeps_very_late_lines_in_any_time_zone(spark, zone):
+    day = lambda d: dt.datetime(2024, 1, 1, 23, 30) + dt.timedelta(days=d)
+    rows = [(v, q, p, day(d)) for v in (1, 2) for q, p, d in [(1, 0.1, 0), (2, 0.2, 0), (3, None, 100), (4, 1.0, 200)]]
+    late = [(1, 5, 0.3, day(0)), (2, -1, 0.7, day(100))]
+    schema = "VendorNo long, SalesQuantity long, SalesDollars double, SalesDate timestamp_ntz"
+    source = os.path.join(tempfile.mkdtemp(prefix="cellarlens-daily-"), "lines")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(source)
+        streams.vendor_daily_sales_stream(spark, source)
+        spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(source)
+        got = {(r.VendorNo, r.sale_day): r[2:] for r in streams.vendor_daily_sales_stream(spark, source).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    first, middle, last = (day(d).date() for d in (0, 100, 200))
+    assert got == {
+        (1, first): (3, 8, 0.6),
+        (1, middle): (1, 3, None),
+        (1, last): (1, 4, 1.0),
+        (2, first): (2, 3, 0.3),
+        (2, middle): (2, 2, 0.7),
+        (2, last): (1, 4, 1.0),
+    }
+
+
+def test_a_file_exported_anew_is_read_from_the_start(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="cellarlens-anew-")
+    path = os.path.join(folder, "store_sales.parquet")
+    sales = pq.read_table(f"{sf0001}/store_sales.parquet")
+    pq.write_table(sales.slice(0, 50), path)
+    streams.product_sales_stream(spark, path)
+    pq.write_table(sales, path)
+    got = streams.product_sales_stream(spark, path)
+    assert sorted(got.collect()) == sorted(product_sales(spark.read.parquet(path)).collect())
 
 
 def test_purchases_stream_ingest_is_exactly_once(spark, sf0001):

@@ -7,18 +7,16 @@ from cellarlens.operators import cleaning, insights, kpis, scoring, statistics
 from cellarlens.plans.vendor import add_vendor_measures
 
 COLUMNS = (
-    "VendorNumber long, VendorName string, TotalPurchases long, TotalPurchaseDollars double, "
-    "TotalPurchaseQty long, TotalSales long, TotalSalesDollars double, TotalSalesQty long, "
-    "AvgSalesPrice double, BeginInventory long, EndInventory long, AvgPurchasePrice double, "
-    "MinPrice double, MaxPrice double"
+    "VendorNumber long, VendorName string, TotalPurchaseDollars double, TotalSalesDollars double, "
+    "TotalSalesQty long, BeginInventory long, EndInventory long, MinPrice double, MaxPrice double"
 )
-# made-up vendor figures for the test, chosen so results can be worked out by hand
+# made-up vendor figures for the test: a loss, a vendor without sales, one without stock
 ROWS = [
-    (1, "Vendor A", 100, 10000.0, 500, 90, 12000.0, 450, 26.67, 100, 150, 20.0, 18.0, 22.0),
-    (2, "Vendor B", 200, 20000.0, 1000, 180, 25000.0, 900, 27.78, 200, 300, 20.0, 18.0, 22.0),
-    (3, "Vendor C!!", 150, 15000.0, 750, 130, 18000.0, 650, 27.69, 150, 200, 20.0, 18.0, 22.0),
-    (4, "Vendor D", 300, 30000.0, 1500, 280, 35000.0, 1400, 25.00, 250, 350, 20.0, 18.0, 22.0),
-    (5, "Vendor E", 250, 25000.0, 1250, 230, 30000.0, 1150, 26.09, 200, 300, 20.0, 18.0, 22.0),
+    (11, "Oak Hill", 800.0, 1000.0, 40, 10, 30, 5.0, 9.0),
+    (12, "Pine Bay", 4500.0, 6000.0, 300, 80, 120, 2.0, 4.0),
+    (13, "Elm Row", 700.0, 400.0, 16, 4, 12, 8.0, 8.0),
+    (14, "Ash Lane", 50.0, 0.0, 0, 5, 5, 3.0, 13.0),
+    (15, "Fir Point", 1500.0, 2000.0, 90, 0, 0, 6.0, 7.0),
 ]
 
 
@@ -32,26 +30,26 @@ def by_vendor(df, column):
 
 
 def test_derived_measures(clean):
-    assert by_vendor(clean, "GrossProfit") == {1: 2000, 2: 5000, 3: 3000, 4: 5000, 5: 5000}
-    margin = by_vendor(clean, "ProfitMargin")
-    assert margin[1] == pytest.approx(16.666667) and margin[4] == pytest.approx(14.285714)
-    turnover = by_vendor(clean, "StockTurnover")
-    assert turnover[3] == pytest.approx(3.714286) and turnover[5] == pytest.approx(4.6)
-    assert by_vendor(clean, "InventoryChange") == {1: 50, 2: 100, 3: 50, 4: 100, 5: 100}
+    assert by_vendor(clean, "GrossProfit") == {11: 200, 12: 1500, 13: -300, 14: -50, 15: 500}
+    assert by_vendor(clean, "ProfitMargin") == {11: 20, 12: 25, 13: -75, 14: 0, 15: 25}
+    assert by_vendor(clean, "StockTurnover") == {11: 2, 12: 3, 13: 2, 14: 0, 15: 0}
+    assert by_vendor(clean, "InventoryChange") == {11: 20, 12: 40, 13: 8, 14: 0, 15: 0}
+    assert by_vendor(clean, "PriceSpread") == {11: 4, 12: 2, 13: 0, 14: 10, 15: 1}
 
 
 def test_scores_ranks_and_tiers(clean):
     scored = scoring.weighted_score(clean)
+    assert by_vendor(scored, "RevenueScore")[15] == pytest.approx(100 / 3)
+    assert by_vendor(scored, "ProfitMarginScore") == {11: 95, 12: 100, 13: 0, 14: 75, 15: 100}
+    assert by_vendor(scored, "PriceStabilityScore") == {11: 60, 12: 80, 13: 100, 14: 0, 15: 90}
     overall = by_vendor(scored, "OverallScore")
-    expected = {1: 15.416667, 2: 54.061785, 3: 28.543506, 4: 70.0, 5: 68.697559}
-    for v, s in expected.items():
-        assert overall[v] == pytest.approx(s, abs=1e-6)
-    assert by_vendor(scored, "RevenueScore")[2] == pytest.approx(56.521739)
-    assert by_vendor(scored, "TurnoverScore")[5] == pytest.approx(93.75)
-    assert set(by_vendor(scored, "PriceStabilityScore").values()) == {50.0}
-    assert by_vendor(scored, "Rank") == {1: 5, 2: 3, 3: 4, 4: 1, 5: 2}
+    # 0.30 revenue + 0.25 margin + 0.20 turnover + 0.15 units + 0.10 price stability
+    expected = {11: 50.083333, 12: 98.0, 13: 26.133333, 14: 18.75, 15: 48.5}
+    assert overall == pytest.approx(expected, abs=1e-6)
+    assert by_vendor(scored, "Rank") == {11: 2, 12: 1, 13: 4, 14: 5, 15: 3}
     tiers = scoring.segment_vendors(scored)
-    assert by_vendor(tiers, "Segment") == {1: "D", 2: "C", 3: "D", 4: "A", 5: "B"}
+    # edges are the quartiles 26.13, 48.5 and 50.08; a score on an edge is in the lower tier
+    assert by_vendor(tiers, "Segment") == {14: "D", 13: "D", 15: "C", 11: "B", 12: "A"}
     counts = {r.Segment: r.vendors for r in scoring.segment_counts(tiers, scoring.tier_labels(4)).collect()}
     assert counts == {"A": 1, "B": 1, "C": 1, "D": 2}
 
@@ -63,16 +61,15 @@ def test_custom_weights_need_every_component(clean):
 
 def test_kpis_and_profit_analysis(clean):
     k = kpis.kpi_summary(clean).first()
-    assert (k.total_vendors, k.total_revenue, k.total_profit) == (5, 120000.0, 20000.0)
-    assert k.avg_profit_margin == pytest.approx(16.857143)
-    assert k.avg_stock_turnover == pytest.approx(4.036190)
-    assert (k.top_performer, k.bottom_performer) == ("Vendor D", "Vendor A")
+    assert (k.total_vendors, k.total_revenue, k.total_profit) == (5, 9400.0, 1850.0)
+    assert k.avg_profit_margin == pytest.approx(-1.0) and k.avg_stock_turnover == pytest.approx(1.4)
+    assert (k.top_performer, k.bottom_performer) == ("Pine Bay", "Elm Row")
     p = kpis.profit_analysis(clean).first()
-    assert (p.profitable_vendors, p.unprofitable_vendors, p.profitable_pct) == (5, 0, 100.0)
-    assert (p.avg_profit, p.max_profit, p.min_profit) == (4000.0, 5000.0, 2000.0)
-    assert p.profit_std == pytest.approx(1414.213562)
+    assert (p.profitable_vendors, p.unprofitable_vendors, p.profitable_pct) == (3, 2, 60.0)
+    assert (p.avg_profit, p.max_profit, p.min_profit) == (370.0, 1500.0, -300.0)
+    assert p.profit_std == pytest.approx(697.853853)
     roles = {r.role: r.VendorNumber for r in kpis.best_worst_vendor(clean).collect()}
-    assert roles == {"best": 4, "worst": 1}
+    assert roles == {"best": 12, "worst": 13}
 
 
 def test_empty_kpis(spark, clean):
@@ -83,13 +80,12 @@ def test_empty_kpis(spark, clean):
 
 def test_distribution_stats_and_trend(clean):
     d = {r.column_name: r for r in statistics.distribution_stats(clean).collect()}["TotalSalesDollars"]
-    assert (d.mean, d.median) == (24000.0, 25000.0)
-    assert d.std == pytest.approx(9192.388155)
-    assert d.skewness == pytest.approx(-0.212422, abs=1e-6)
-    assert d.kurtosis == pytest.approx(-1.352824, abs=1e-6)
+    assert (d.mean, d.median) == (1880.0, 1000.0)
+    assert d.std == pytest.approx(2423.220997)
     t = statistics.sales_profit_trend(clean).first()
-    assert t.slope == pytest.approx(0.142012, abs=1e-6)
-    assert t.intercept == pytest.approx(591.715976, abs=1e-6)
+    xs, ys = [1000, 6000, 400, 0, 2000], [200, 1500, -300, -50, 500]
+    slope = sum((x - 1880) * (y - 370) for x, y in zip(xs, ys)) / sum((x - 1880) ** 2 for x in xs)
+    assert t.slope == pytest.approx(slope) and t.intercept == pytest.approx(370 - 1880 * slope)
 
 
 def test_skewness_and_kurtosis_of_small_known_sample(spark):
@@ -100,10 +96,9 @@ def test_skewness_and_kurtosis_of_small_known_sample(spark):
 
 
 def test_correlations_skip_constant_columns(clean):
-    r = {(x.col1, x.col2): x.r for x in statistics.correlation_matrix(clean).collect()}
-    assert r[("TotalSalesDollars", "GrossProfit")] == pytest.approx(0.923077, abs=1e-6)
-    assert r[("MinPrice", "TotalSalesDollars")] is None
-    assert r[("MinPrice", "MinPrice")] is None
+    r = {(x.col1, x.col2): x.r for x in statistics.correlation_matrix(clean.withColumn("Constant", F.lit(3))).collect()}
+    assert r[("Constant", "TotalSalesDollars")] is None and r[("Constant", "Constant")] is None
+    assert all(v is None or -1 <= v <= 1 for v in r.values())
     assert r[("TotalSalesDollars", "TotalSalesDollars")] == pytest.approx(1.0)
     strong = statistics.strong_correlations(clean, 0.7).collect()
     assert all(abs(x.r) >= 0.7 for x in strong)
@@ -112,7 +107,7 @@ def test_correlations_skip_constant_columns(clean):
 
 def test_top_n_and_outliers(spark, clean):
     top = scoring.top_n(clean, "TotalSalesDollars", 3).orderBy("position").collect()
-    assert [r.VendorNumber for r in top] == [4, 5, 2]
+    assert [r.VendorNumber for r in top] == [12, 15, 11]
     values = spark.createDataFrame([(i, float(v)) for i, v in enumerate([10, 12, 11, 100, 13])], "VendorNumber long, Value double")
     assert cleaning.remove_outliers(values, "Value", 2.0).count() == 5
     assert cleaning.remove_outliers(values, "Value", 1.5).count() == 4
@@ -121,8 +116,8 @@ def test_top_n_and_outliers(spark, clean):
 
 def test_market_share_counts_others_by_name(clean):
     rows = insights.market_share(clean, 3).orderBy("position").collect()
-    assert [r.VendorName for r in rows] == ["Vendor D", "Vendor E", "Vendor B", "Others"]
-    assert rows[-1].value == 30000.0
+    assert [r.VendorName for r in rows] == ["Pine Bay", "Fir Point", "Oak Hill", "Others"]
+    assert rows[-1].value == 400.0
     assert sum(r.share_pct for r in rows) == pytest.approx(100.0)
 
 
@@ -168,3 +163,13 @@ def test_normality_test_separates_normal_from_skewed(spark):
     res = {r.column_name: r for r in statistics.normality_test(df, ["a", "b"]).collect()}
     assert res["a"].is_normal and res["a"].shapiro_stat > 0.99
     assert not res["b"].is_normal and res["b"].shapiro_p < 1e-6
+
+
+def test_moment_normality_of_known_sample(spark):
+    values = [1, 2, 3, 4, 5, 6, 9, 20]
+    df = spark.createDataFrame([(float(v), 2.0) for v in values] + [(None, 2.0)], "x double, same double")
+    got = {r.column_name: r for r in statistics.moment_normality_test(df, ["x", "same"]).collect()}
+    assert got["x"].n == 8
+    assert (got["x"].skew_z, got["x"].kurtosis_z) == pytest.approx((2.587113, 2.229627), abs=1e-6)
+    assert not got["x"].is_normal
+    assert (got["same"].n, got["same"].skew_z, got["same"].is_normal) == (9, None, None)
