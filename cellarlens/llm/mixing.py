@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cellarlens.llm.storage import stored
 from cellarlens.llm.text_arrays import find_words, text_slices
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def count_words(texts: pa.Array) -> pa.Array:
     """Words between white space; null has none."""
     counts = [find_words(piece).per_row for piece in text_slices(texts)]

@@ -183,7 +183,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     p = np.clip(np.array(list(rates.values())), 1e-6, 1 - 1e-6)
     odds = np.log(p / (1 - p)) - np.log(base / (1 - base))
     order = np.argsort(keys)
-    model = ToxicityModel(keys[order], odds[order], 1e-4, np.array([0.0]), np.array([base]))
+    model = ToxicityModel(keys[order], odds[order], 1e-4, np.array([0.0]), np.array([0.0]))
     return _calibrated(sample, model, base) if toxic else model
 
 
