@@ -27,7 +27,7 @@ MOST_STRINGS, MOST_WORDS = 1 << 20, 1 << 18
 #: Distinct keys that a task gathers before it passes their counts on.
 _HELD_KEYS = 1 << 21
 #: Bytes of text scored at once: strings that recur in them are scored once.
-_SLICE = 2 << 20
+_SLICE = 1 << 20
 #: Stands for the end of a text among word hashes.
 END_WORD = np.uint64(1)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer document makes a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BYTE = np.arange(256, dtype=np.uint8)
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -104,7 +104,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Polynomial hash of each range of ``values``, independent of where the range lies."""
-    size = 1 << max(22, int(len(values)).bit_length())
+    size = 1 << max(19, (len(values) - 1).bit_length())
     power, inverse = _powers(base, size)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[: len(values)], out=total[1:])
