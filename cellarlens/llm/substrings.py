@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarlens.llm.storage import shuffle_partitions, stored
+from cellarlens.llm.storage import stored
 from cellarlens.llm.text_arrays import find_words, hash_windows, hash_words, text_slices
 
 #: Bytes of text whose windows one bucket counts.
@@ -151,7 +151,7 @@ def _finish(length: int):
 def _filter_words(keys: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with a bit set for each key, built in Spark."""
     slot = F.pmod("key", F.lit(_FILTER_BITS))
-    bits = keys.select(F.floor(slot / 32).cast("int").alias("word"), F.expr(f"shiftleft(1L, cast(pmod(key, 32) as int))").alias("bit"))
+    bits = keys.select(F.floor(slot / 32).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(key, 32) as int))").alias("bit"))
     out = np.zeros(_FILTER_BITS // 32, np.int64)
     table = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     out[table.column("word").to_numpy()] = table.column("bits").to_numpy()
@@ -175,7 +175,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         F.xxhash64("doc_id", "text").alias("key"),
     )
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(spark), size // BUCKET_BYTES + 1)
+    buckets = size // BUCKET_BYTES + 1
     packets = keyed.select("key", "id", "text").mapInArrow(_packets(buckets, length), _PACKET_SQL)
     shared = packets.groupBy("bucket").applyInArrow(_shared_windows, "key long, starts array<int>")
     lost = stored(shared.groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts")), "substrings")
