@@ -23,9 +23,9 @@ from cellarlens.llm.storage import stored
 from cellarlens.llm.text_arrays import find_words, hash_windows, hash_words, text_slices
 
 #: Bytes of text whose windows one bucket counts.
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 8 << 20
 #: Text hashed at once; larger slices settle more windows where they are.
-_SLICE = 2 << 20
+_SLICE = 1 << 20
 #: Bits of the filter that tells documents without any shared window, at most 8 MB.
 _FILTER_BITS = 1 << 26
 
