@@ -14,6 +14,12 @@ def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.invoice_reconciliation(t.purchases, t.invoices)
 
 
+def landed_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit cost with freight and margin of every vendor and brand bought."""
+    t = RawTables(spark, data_dir)
+    return orders.landed_margin(t.purchases, t.invoices, t.sales)
+
+
 def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders received but not paid at the end of 2024."""
     return orders.unpaid_orders(RawTables(spark, data_dir).purchases)

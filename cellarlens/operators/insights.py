@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellarlens.functions.expressions import compact_amount, ieee_divide
 from cellarlens.functions.quantiles import exact_quantiles, quantile_bin_labels, sorted_positions
@@ -293,10 +292,6 @@ def path_reconciliation(vendor_clean: DataFrame, product_clean: DataFrame) -> Da
     )
 
 
-def empty_like(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def brand_price_changes(purchases: DataFrame) -> DataFrame:
     """Vendor and brand pairs bought at more than one positive unit cost during the year.
 

@@ -39,6 +39,58 @@ def invoice_reconciliation(purchases: DataFrame, invoices: DataFrame) -> DataFra
     )
 
 
+def landed_margin(purchases: DataFrame, invoices: DataFrame, sales: DataFrame) -> DataFrame:
+    """Unit cost with freight, and the margin it leaves, per vendor and brand.
+
+    An order's freight is spread over its lines in proportion to their cost, or evenly if they
+    cost nothing. Repeated invoices of one order are copies and count once; an order without
+    one has no freight.
+    """
+    cost = F.coalesce("Dollars", F.col("PurchasePrice") * F.col("Quantity"), F.lit(0.0))
+    lines = purchases.groupBy("PONumber", "VendorNumber", "Brand").agg(
+        F.sum(F.rint(cost * 100).cast("long")).alias("cents"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("Quantity").cast("long").alias("units"),
+    )
+    freight = invoices.groupBy("PONumber").agg(F.max("Freight").alias("freight")).where("freight != 0")
+    whole = lines.groupBy("PONumber").agg(F.sum("cents").alias("all_cents"), F.sum("lines").alias("all_lines"))
+    share = F.when(F.col("all_cents") != 0, F.col("cents") / F.col("all_cents")).otherwise(
+        F.col("lines") / F.col("all_lines")
+    )
+    bought = (
+        lines.join(whole.join(freight, "PONumber"), "PONumber", "left")
+        .groupBy("VendorNumber", "Brand")
+        .agg(
+            F.coalesce(F.sum("units"), F.lit(0)).alias("units_bought"),
+            (F.sum("cents") / 100).alias("purchase_dollars"),
+            F.coalesce(F.sum(F.col("freight") * share), F.lit(0.0)).alias("freight_dollars"),
+        )
+    )
+    sold = (
+        sales.where(F.col("SalesDollars").isNotNull())
+        .groupBy(F.col("VendorNo").alias("VendorNumber"), "Brand")
+        .agg(F.sum("SalesQuantity").cast("long").alias("units_sold"), money_sum("SalesDollars").alias("sales_dollars"))
+    )
+    unit_cost = (F.col("purchase_dollars") + F.col("freight_dollars")) / F.col("units_bought")
+    profit = F.col("sales_dollars") - F.col("units_sold") * F.col("landed_unit_cost")
+    return (
+        bought.join(sold, ["VendorNumber", "Brand"], "left")
+        .fillna({"units_sold": 0, "sales_dollars": 0.0})
+        .withColumn("landed_unit_cost", F.when(F.col("units_bought") != 0, unit_cost))
+        .select(
+            "VendorNumber",
+            "Brand",
+            "units_bought",
+            "purchase_dollars",
+            "freight_dollars",
+            "landed_unit_cost",
+            "units_sold",
+            "sales_dollars",
+            F.when(F.col("sales_dollars") > 0, profit / F.col("sales_dollars") * 100).alias("landed_margin_pct"),
+        )
+    )
+
+
 def unpaid_orders(purchases: DataFrame, year_end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """Orders received by ``year_end`` and not paid by then, with what each vendor is owed.
 
