@@ -13,12 +13,13 @@ from pyspark.sql import types as T
 
 from cellarlens.operators import insights, kpis, scoring, statistics
 from cellarlens.plans import product, vendor
-from cellarlens.plans.validation import assert_valid, raw_validation
+from cellarlens.plans.validation import assert_usable
 from cellarlens.sources import files
 from cellarlens.sources.catalog import store_table, stored_result
 from cellarlens.sources.tables import RAW_TABLES
 
 VENDOR_SCORES_TABLE = "vendor_scores"
+VENDOR_SEGMENTS_TABLE = "vendor_segments"
 RUN_MODES = ("full", "ingest_only", "skip_ingest")
 
 _REPORT_SCHEMA = T.StructType(
@@ -65,17 +66,14 @@ def vendor_run(
             return report
         report.collect()
     raw = _stored_raw(spark)
-    assert_valid(
-        raw_validation(raw).where(F.col("table_name") != "vendor_invoice"),
-        checks=("required_columns",),
-    )
+    assert_usable({name: df for name, df in raw.items() if name != "vendor_invoice"})
     summary = vendor.vendor_summary(
         raw["purchases"], raw["store_sales"], raw["begin_inventory"], raw["end_inventory"], raw["purchase_prices"]
     )
     clean = stored_result(vendor.vendor_summary_clean(summary), vendor.VENDOR_SUMMARY_TABLE)
     scored = stored_result(scoring.weighted_score(clean, weights), VENDOR_SCORES_TABLE)
-    segments = scoring.segment_vendors(scored)
-    segments.groupBy("Segment").count().collect()
+    tiers = scoring.segment_vendors(scored).select("VendorNumber", "OverallScore", "Rank", "Segment")
+    store_table(tiers, VENDOR_SEGMENTS_TABLE, "replace")
     target = export_path or f"{exports_root(spark)}/{VENDOR_SCORES_TABLE}"
     files.csv_export(scoring.sorted_summary(scored, "scores"), target)
     return scored.select("VendorNumber", "VendorName", "TotalSalesDollars", "GrossProfit", "OverallScore", "Rank")
@@ -83,17 +81,8 @@ def vendor_run(
 
 def product_run(spark: SparkSession, purchases, sales, invoices, price_list) -> DataFrame:
     """Roll up, clean and store the product summary after checking the raw exports."""
-    assert_valid(
-        raw_validation(
-            {
-                "purchases": purchases,
-                "store_sales": sales,
-                "vendor_invoice": invoices,
-                "purchase_prices": price_list,
-                "begin_inventory": purchases.sparkSession.createDataFrame([], "VendorNumber bigint, onHand bigint"),
-                "end_inventory": purchases.sparkSession.createDataFrame([], "VendorNumber bigint, onHand bigint"),
-            }
-        )
+    assert_usable(
+        {"purchases": purchases, "store_sales": sales, "vendor_invoice": invoices, "purchase_prices": price_list}
     )
     summary = product.product_summary(purchases, sales, invoices, price_list)
     return stored_result(product.product_summary_clean(summary), product.PRODUCT_SUMMARY_TABLE)

@@ -1,8 +1,7 @@
 """Checks on the raw exports before any rollup runs.
 
-All checks of one table are counted in a single pass over it; the brand check
-is an anti-join against the price list's brands, which do not grow with the
-number of stores.
+All checks of one table are counted in a single pass over it; for the brand check
+it meets the price list's brands, which do not grow with the number of stores.
 """
 
 from __future__ import annotations
@@ -55,10 +54,11 @@ def _row(table: str, check: str, checked, failing) -> Column:
 
 
 def raw_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per (table, check): rows or columns examined and how many fail."""
+    """One row per (table, check) of the given tables: rows or columns examined and how many fail."""
     parts: list[DataFrame] = []
-    for name, required in REQUIRED_COLUMNS.items():
-        df = tables[name]
+    prices = tables.get("purchase_prices")
+    for name, df in tables.items():
+        required = REQUIRED_COLUMNS[name]
         missing = [c for c in required if c not in df.columns]
         vendor = VENDOR_COLUMN.get(name, "VendorNumber")
         rows = F.count(F.lit(1))
@@ -72,18 +72,13 @@ def raw_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
             bad = F.col("Volume").isNotNull() & ~text.rlike(NUMBER)
             checks.append(_row(name, "volume_not_numeric", rows, F.count_if(bad)))
         if name == "purchases" and {"Brand", "PurchasePrice"} <= set(df.columns) and (
-            "Brand" in tables["purchase_prices"].columns
+            prices is not None and "Brand" in prices.columns
         ):
-            priced = df.where(F.col("PurchasePrice") > 0).select("Brand")
-            listed = tables["purchase_prices"].select("Brand").distinct()
-            flagged = priced.join(listed, "Brand", "left_anti").agg(F.count(F.lit(1)).alias("bad"))
-            unlisted = priced.agg(F.count(F.lit(1)).alias("checked")).crossJoin(flagged).select(
-                F.lit(name).alias("table_name"),
-                F.lit("unlisted_brand").alias("check_name"),
-                F.col("checked").cast("long"),
-                F.col("bad").cast("long").alias("failing"),
-            )
-            parts.append(unlisted)
+            listed = prices.select(F.col("Brand").alias("_listed")).distinct()
+            df = df.join(listed, df["Brand"] == listed["_listed"], "left")
+            priced = F.col("PurchasePrice") > 0
+            unlisted = F.count_if(priced & F.col("_listed").isNull())
+            checks.append(_row(name, "unlisted_brand", F.count_if(priced), unlisted))
         parts.append(df.agg(F.array(*checks).alias("c")).select(F.inline("c")))
     out = parts[0]
     for p in parts[1:]:
@@ -91,6 +86,18 @@ def raw_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def assert_usable(tables: Mapping[str, DataFrame]) -> None:
+    """Stop a run whose exports lack columns or list volumes that are not numbers.
+
+    Columns come from the schemas, so of all rows only the price list's are read.
+    """
+    lacking = {name: [c for c in REQUIRED_COLUMNS[name] if c not in df.columns] for name, df in tables.items()}
+    lacking = {name: columns for name, columns in lacking.items() if columns}
+    if lacking:
+        raise ValueError(f"raw exports failed validation: required_columns missing: {lacking}")
+    assert_valid(raw_validation({"purchase_prices": tables["purchase_prices"]}))
+
+
 def assert_valid(report: DataFrame, checks=BLOCKING_CHECKS) -> None:
     """Raise if any blocking check has failing rows or columns."""
     bad = report.where(F.col("check_name").isin(*checks) & (F.col("failing") > 0)).collect()
