@@ -6,7 +6,8 @@ it shares with it. Overlapping windows merge into maximal intervals before words
 
 Hashes travel packed: all windows of a slice of text that belong to one bucket make one row,
 with the documents and places they come from. Of several documents in a slice that share a
-window, only the first one needs to ask; the others are settled where they are.
+window, only the first one needs to ask; the others are settled where they are. What a bucket
+finds travels back packed too, one row per range of documents, where losses are merged.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ _FILTER_BITS = 1 << 26
 
 _PACKET = ["bucket", "hashes", "keys", "ids", "counts", "starts", "settled"]
 _PACKET_SQL = "bucket int, hashes binary, keys binary, ids binary, counts binary, starts binary, settled binary"
+_LOSS = pa.schema([("range", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("starts", pa.binary())])
+_LOSS_SQL = "range int, keys binary, counts binary, starts binary"
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -43,6 +46,24 @@ def _numbers(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel() if data else np.zeros(0, kind)
 
 
+def _steps(starts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Rising numbers as differences, beginning anew at each place in ``first``."""
+    steps = np.diff(starts, prepend=0)
+    steps[first] = starts[first]
+    return steps.astype(np.uint32)
+
+
+def _from_steps(steps: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers that :func:`_steps` took apart, in runs of ``counts``."""
+    total, first = np.cumsum(steps, dtype=np.int64), np.cumsum(counts) - counts
+    return total - np.repeat(total[first] - steps[first], counts)
+
+
+def _share(hashes: np.ndarray, shares: int) -> np.ndarray:
+    """Which of ``shares`` equal ranges of 64-bit hashes each one lies in."""
+    return (((hashes >> np.uint64(32)) * np.uint64(shares)) >> np.uint64(32)).astype(np.int32)
+
+
 def _first_holders(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each window, whether a document with a smaller id has it too."""
     if not len(hashes):
@@ -67,22 +88,19 @@ def _packets(buckets: int, length: int):
                 ids = all_ids[piece.first_row : piece.first_row + len(piece)]
                 keys = all_keys[piece.first_row : piece.first_row + len(piece)]
                 settled = _first_holders(hashes, ids[row])
-                bucket = (((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
+                bucket = _share(hashes, buckets)
                 order = np.argsort(bucket, kind="stable")
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                start = (start - words.first[row]).astype(np.uint32)
+                start = start - words.first[row]
                 for b in np.flatnonzero(np.diff(edges)).tolist():
                     own = order[edges[b] : edges[b + 1]]
                     rows, first = np.unique(row[own], return_index=True)
-                    steps = start[own].copy()
-                    steps[1:] -= start[own][:-1]
-                    steps[first] = start[own][first]
                     values = [
                         hashes[own][~settled[own]].tobytes(),
                         _planes(keys[rows]),
                         _planes(ids[rows]),
                         _planes(np.diff(np.append(first, len(own))).astype(np.uint32)),
-                        _planes(steps),
+                        _planes(_steps(start[own], first)),
                         np.packbits(settled[own]).tobytes(),
                     ]
                     yield pa.RecordBatch.from_arrays(
@@ -92,60 +110,82 @@ def _packets(buckets: int, length: int):
     return pack
 
 
-def _shared_windows(packets: pa.Table) -> pa.Table:
-    """Documents of one bucket with the starts of the windows that they lose."""
-    hashes, keys, ids, starts, open_ = [], [], [], [], []
-    for packet in packets.select(_PACKET[1:]).to_pylist():
-        counts = _numbers(packet["counts"], np.uint32).astype(np.int64)
-        steps = _numbers(packet["starts"], np.uint32).astype(np.int64)
-        total, first = np.cumsum(steps), np.cumsum(counts) - counts
-        starts.append(total - np.repeat(total[first] - steps[first], counts))
-        keys.append(np.repeat(_numbers(packet["keys"], np.int64), counts))
-        ids.append(np.repeat(_numbers(packet["ids"], np.int64), counts))
-        open_.append(np.unpackbits(np.frombuffer(packet["settled"], np.uint8), count=len(steps)) == 0)
-        hashes.append(np.frombuffer(packet["hashes"], np.uint64))
-    asked = np.concatenate(open_)
-    lost = ~asked
-    lost[asked] = _first_holders(np.concatenate(hashes), np.concatenate(ids)[asked])
-    key, start = np.concatenate(keys)[lost], np.concatenate(starts)[lost].astype(np.int32)
-    order = np.argsort(key, kind="stable")
-    key, start = key[order], start[order]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
-    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(key)).astype(np.int32)), pa.array(start))
-    return pa.table([pa.array(key[first]), lists], ["key", "starts"])
-
-
-def _finish(length: int):
+def _shared_windows(ranges: int):
+    """Find the windows of one bucket that documents lose, packed per range of documents."""
+
+    def shared(packets: pa.Table) -> pa.Table:
+        hashes, keys, ids, starts, open_ = [], [], [], [], []
+        for packet in packets.select(_PACKET[1:]).to_pylist():
+            counts = _numbers(packet["counts"], np.uint32).astype(np.int64)
+            starts.append(_from_steps(_numbers(packet["starts"], np.uint32), counts))
+            keys.append(np.repeat(_numbers(packet["keys"], np.uint64), counts))
+            ids.append(np.repeat(_numbers(packet["ids"], np.int64), counts))
+            open_.append(np.unpackbits(np.frombuffer(packet["settled"], np.uint8), count=len(starts[-1])) == 0)
+            hashes.append(np.frombuffer(packet["hashes"], np.uint64))
+        asked = np.concatenate(open_)
+        lost = ~asked
+        lost[asked] = _first_holders(np.concatenate(hashes), np.concatenate(ids)[asked])
+        key, start = np.concatenate(keys)[lost], np.concatenate(starts)[lost]
+        order = np.lexsort((start, key))
+        key, start = key[order], start[order]
+        new = np.append(True, (key[1:] != key[:-1]) | (start[1:] != start[:-1]))[: len(key)]
+        key, start = key[new], start[new]  # repeated rows lose the same windows
+        edges = np.searchsorted(_share(key, ranges), np.arange(ranges + 1))
+        rows = []
+        for r in np.flatnonzero(np.diff(edges)).tolist():
+            own = slice(edges[r], edges[r + 1])
+            docs, first, counts = np.unique(key[own], return_index=True, return_counts=True)
+            rows.append((r, _planes(docs), _planes(counts.astype(np.uint32)), _planes(_steps(start[own], first))))
+        return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(_LOSS.types)], schema=_LOSS)
+
+    return shared
+
+
+def _intervals(length: int):
+    """Merge the lost windows of each document of one range into maximal intervals of words."""
+
+    def merge(losses: pa.Table) -> pa.Table:
+        keys, starts = [], []
+        for loss in losses.to_pylist():
+            counts = _numbers(loss["counts"], np.uint32).astype(np.int64)
+            keys.append(np.repeat(_numbers(loss["keys"], np.uint64), counts))
+            starts.append(_from_steps(_numbers(loss["starts"], np.uint32), counts))
+        key, start = np.concatenate(keys), np.concatenate(starts)
+        order = np.lexsort((start, key))
+        key, start = key[order], start[order]
+        begins = np.append(True, (key[1:] != key[:-1]) | (start[1:] > start[:-1] + length))
+        ends = np.append(begins[1:], True)
+        spans = np.stack([start[begins], start[ends] + length], axis=1).astype(np.int32)
+        docs, first = np.unique(key[begins], return_index=True)
+        lists = pa.ListArray.from_arrays(pa.array((2 * np.append(first, len(spans))).astype(np.int32)), pa.array(spans.ravel()))
+        return pa.table([pa.array(docs.view(np.int64)), lists], ["key", "spans"])
+
+    return merge
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count words and losses of whole texts, and give what is left."""
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lost = batch.column("starts").to_pylist()
-            for piece in text_slices(batch.column("text")):
-                n_words, n_removed, digests, texts = [], [], [], []
-                for row in range(len(piece)):
-                    words = piece.text(row).split()
-                    starts, gone = lost[piece.first_row + row], 0
-                    if starts:
-                        step = np.zeros(len(words) + 1, np.int64)
-                        np.add.at(step, np.unique(starts), 1)
-                        np.add.at(step, np.unique(starts) + length, -1)
-                        keep = np.cumsum(step)[:-1] == 0
-                        gone = len(words) - int(keep.sum())
-                        n_words.append(len(words))
-                        words = [w for w, k in zip(words, keep.tolist(), strict=True) if k]
-                    else:
-                        n_words.append(len(words))
-                    n_removed.append(gone)
-                    texts.append(b" ".join(words))
-                    digests.append(hashlib.sha256(texts[-1]).hexdigest())
-                ids = batch.column("doc_id").slice(piece.first_row, len(piece))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(digests), pa.array(texts).cast(pa.string())],
-                    ["doc_id", "n_words", "n_removed", "kept_sha256", "kept"],
-                )
-
-    return finish
+    for batch in batches:
+        spans = batch.column("spans").to_pylist()
+        for piece in text_slices(batch.column("text")):
+            n_words, n_removed, digests, texts = [], [], [], []
+            for row in range(len(piece)):
+                words = piece.text(row).split()
+                kept, at = [], 0
+                lost = iter(spans[piece.first_row + row] or ())
+                for begin, end in zip(lost, lost, strict=True):
+                    kept += words[at:begin]
+                    at = end
+                kept += words[at:]
+                n_words.append(len(words))
+                n_removed.append(len(words) - len(kept))
+                texts.append(b" ".join(kept))
+                digests.append(hashlib.sha256(texts[-1]).hexdigest())
+            ids = batch.column("doc_id").slice(piece.first_row, len(piece))
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(digests), pa.array(texts).cast(pa.string())],
+                ["doc_id", "n_words", "n_removed", "kept_sha256", "kept"],
+            )
 
 
 def _filter_words(keys: DataFrame) -> np.ndarray:
@@ -177,8 +217,8 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     packets = keyed.select("key", "id", "text").mapInArrow(_packets(buckets, length), _PACKET_SQL)
-    shared = packets.groupBy("bucket").applyInArrow(_shared_windows, "key long, starts array<int>")
-    lost = stored(shared.groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts")), "substrings")
+    shared = packets.groupBy("bucket").applyInArrow(_shared_windows(buckets), _LOSS_SQL)
+    lost = stored(shared.groupBy("range").applyInArrow(_intervals(length), "key long, spans array<int>"), "substrings")
 
     known = spark.sparkContext.broadcast(_filter_words(lost))
 
@@ -189,8 +229,8 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     # Only documents that may lose words have to meet the list of losses.
     marked = keyed.select("doc_id", "text", "key", may_lose("key").alias("may_lose"))
-    none = F.lit(None).cast("array<int>").alias("starts")
+    none = F.lit(None).cast("array<int>").alias("spans")
     whole = marked.filter("not may_lose").select("doc_id", "text", none)
-    cut = marked.filter("may_lose").join(lost, "key", "left").select("doc_id", "text", "starts")
+    cut = marked.filter("may_lose").join(lost, "key", "left").select("doc_id", "text", "spans")
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
-    return whole.mapInArrow(_finish(length), schema).unionByName(cut.mapInArrow(_finish(length), schema))
+    return whole.mapInArrow(_finish, schema).unionByName(cut.mapInArrow(_finish, schema))

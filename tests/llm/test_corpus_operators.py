@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import random
 import tempfile
 
 import pytest
@@ -69,6 +70,27 @@ def test_later_documents_lose_shared_passages(docs, none):
     assert substrings.without_repeats(none).count() == 0
 
 
+def test_removed_passages_match_a_plain_search(spark, monkeypatch):
+    """Made-up texts that share runs of words, counted in many small buckets."""
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 3000)
+    draw, length = random.Random(5), 6
+    runs = [[draw.choice("abcdefgh") * draw.randint(1, 3) for _ in range(draw.randint(4, 30))] for _ in range(12)]
+    texts = {i: sum((draw.choice(runs) for _ in range(draw.randint(0, 8))), []) for i in range(300)}
+    rows = [(i, " ".join(words)) for i, words in texts.items()]
+    rows += rows[:20]
+    seen, expected = {}, {}
+    for i, words in texts.items():
+        lost = set()
+        for at in range(len(words) - length + 1):
+            if seen.setdefault(tuple(words[at : at + length]), i) < i:
+                lost.update(range(at, at + length))
+        expected[i] = " ".join(w for at, w in enumerate(words) if at not in lost)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    got = substrings.without_repeats(docs, length).collect()
+    assert len(got) == len(rows)
+    assert all(r.kept == expected[r.doc_id] for r in got)
+
+
 def test_leaks_are_counted_and_cut(spark, docs, none):
     items = spark.createDataFrame([(7, "W5 w6 w7 w8 w9 w10 w11 w12 w13 w14 w15"), (8, "ONE, two"), (9, None)], "item_id long, text string")
     got = {r.doc_id: r for r in decontamination.contamination(docs, items).collect()}
