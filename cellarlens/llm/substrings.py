@@ -13,6 +13,7 @@ finds travels back packed too, one row per range of documents, where losses are
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,13 +38,13 @@ _LOSS_SQL = "range int, keys binary, counts binary, starts binary"
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, all low bytes first, so that compression finds the zeros."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes() if len(values) else b""
+    """Small numbers compressed byte by byte, all low bytes first."""
+    return zlib.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), 1)
 
 
 def _numbers(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel() if data else np.zeros(0, kind)
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _steps(starts: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -97,8 +98,8 @@ def _packets(buckets: int, length: int):
                     rows, first = np.unique(row[own], return_index=True)
                     values = [
                         hashes[own][~settled[own]].tobytes(),
-                        _planes(keys[rows]),
-                        _planes(ids[rows]),
+                        keys[rows].tobytes(),
+                        _planes(np.diff(ids[rows], prepend=0)),
                         _planes(np.diff(np.append(first, len(own))).astype(np.uint32)),
                         _planes(_steps(start[own], first)),
                         np.packbits(settled[own]).tobytes(),
@@ -118,8 +119,8 @@ def _shared_windows(ranges: int):
         for packet in packets.select(_PACKET[1:]).to_pylist():
             counts = _numbers(packet["counts"], np.uint32).astype(np.int64)
             starts.append(_from_steps(_numbers(packet["starts"], np.uint32), counts))
-            keys.append(np.repeat(_numbers(packet["keys"], np.uint64), counts))
-            ids.append(np.repeat(_numbers(packet["ids"], np.int64), counts))
+            keys.append(np.repeat(np.frombuffer(packet["keys"], np.uint64), counts))
+            ids.append(np.repeat(np.cumsum(_numbers(packet["ids"], np.int64)), counts))
             open_.append(np.unpackbits(np.frombuffer(packet["settled"], np.uint8), count=len(starts[-1])) == 0)
             hashes.append(np.frombuffer(packet["hashes"], np.uint64))
         asked = np.concatenate(open_)
@@ -135,7 +136,7 @@ def _shared_windows(ranges: int):
         for r in np.flatnonzero(np.diff(edges)).tolist():
             own = slice(edges[r], edges[r + 1])
             docs, first, counts = np.unique(key[own], return_index=True, return_counts=True)
-            rows.append((r, _planes(docs), _planes(counts.astype(np.uint32)), _planes(_steps(start[own], first))))
+            rows.append((r, docs.tobytes(), _planes(counts.astype(np.uint32)), _planes(_steps(start[own], first))))
         return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(_LOSS.types)], schema=_LOSS)
 
     return shared
@@ -148,7 +149,7 @@ def _intervals(length: int):
         keys, starts = [], []
         for loss in losses.to_pylist():
             counts = _numbers(loss["counts"], np.uint32).astype(np.int64)
-            keys.append(np.repeat(_numbers(loss["keys"], np.uint64), counts))
+            keys.append(np.repeat(np.frombuffer(loss["keys"], np.uint64), counts))
             starts.append(_from_steps(_numbers(loss["starts"], np.uint32), counts))
         key, start = np.concatenate(keys), np.concatenate(starts)
         order = np.lexsort((start, key))
