@@ -14,21 +14,21 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarlens.llm.storage import stored
-from cellarlens.llm.text_arrays import find_words, hash_windows, hash_words, text_slices
+from cellarlens.llm.text_arrays import find_words, hash_windows, hash_words, mixed, text_slices
 
 #: Bytes of text whose windows one bucket counts.
 BUCKET_BYTES = 8 << 20
 #: Text hashed at once; larger slices settle more windows where they are.
 _SLICE = 1 << 20
-#: Bits of the filter that tells documents without any shared window, at most 8 MB.
+#: Bits of the filters that tell keys that are not in a table, 8 MB each.
 _FILTER_BITS = 1 << 26
 
 _PACKET = ["bucket", "hashes", "keys", "ids", "counts", "starts", "settled"]
@@ -98,7 +98,7 @@ def _packets(buckets: int, length: int):
                     rows, first = np.unique(row[own], return_index=True)
                     values = [
                         hashes[own][~settled[own]].tobytes(),
-                        keys[rows].tobytes(),
+                        _planes(np.diff(keys[rows], prepend=0)),
                         _planes(np.diff(ids[rows], prepend=0)),
                         _planes(np.diff(np.append(first, len(own))).astype(np.uint32)),
                         _planes(_steps(start[own], first)),
@@ -119,7 +119,7 @@ def _shared_windows(ranges: int):
         for packet in packets.select(_PACKET[1:]).to_pylist():
             counts = _numbers(packet["counts"], np.uint32).astype(np.int64)
             starts.append(_from_steps(_numbers(packet["starts"], np.uint32), counts))
-            keys.append(np.repeat(np.frombuffer(packet["keys"], np.uint64), counts))
+            keys.append(np.repeat(np.cumsum(_numbers(packet["keys"], np.int64)), counts))
             ids.append(np.repeat(np.cumsum(_numbers(packet["ids"], np.int64)), counts))
             open_.append(np.unpackbits(np.frombuffer(packet["settled"], np.uint8), count=len(starts[-1])) == 0)
             hashes.append(np.frombuffer(packet["hashes"], np.uint64))
@@ -127,16 +127,17 @@ def _shared_windows(ranges: int):
         lost = ~asked
         lost[asked] = _first_holders(np.concatenate(hashes), np.concatenate(ids)[asked])
         key, start = np.concatenate(keys)[lost], np.concatenate(starts)[lost]
-        order = np.lexsort((start, key))
-        key, start = key[order], start[order]
+        part = _share(mixed(key.view(np.uint64)), ranges)
+        order = np.lexsort((start, key, part))
+        key, start, part = key[order], start[order], part[order]
         new = np.append(True, (key[1:] != key[:-1]) | (start[1:] != start[:-1]))[: len(key)]
         key, start = key[new], start[new]  # repeated rows lose the same windows
-        edges = np.searchsorted(_share(key, ranges), np.arange(ranges + 1))
+        edges = np.searchsorted(part[new], np.arange(ranges + 1))
         rows = []
         for r in np.flatnonzero(np.diff(edges)).tolist():
             own = slice(edges[r], edges[r + 1])
             docs, first, counts = np.unique(key[own], return_index=True, return_counts=True)
-            rows.append((r, docs.tobytes(), _planes(counts.astype(np.uint32)), _planes(_steps(start[own], first))))
+            rows.append((r, _planes(np.diff(docs, prepend=0)), _planes(counts.astype(np.uint32)), _planes(_steps(start[own], first))))
         return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(_LOSS.types)], schema=_LOSS)
 
     return shared
@@ -149,7 +150,7 @@ def _intervals(length: int):
         keys, starts = [], []
         for loss in losses.to_pylist():
             counts = _numbers(loss["counts"], np.uint32).astype(np.int64)
-            keys.append(np.repeat(np.frombuffer(loss["keys"], np.uint64), counts))
+            keys.append(np.repeat(np.cumsum(_numbers(loss["keys"], np.int64)), counts))
             starts.append(_from_steps(_numbers(loss["starts"], np.uint32), counts))
         key, start = np.concatenate(keys), np.concatenate(starts)
         order = np.lexsort((start, key))
@@ -159,7 +160,7 @@ def _intervals(length: int):
         spans = np.stack([start[begins], start[ends] + length], axis=1).astype(np.int32)
         docs, first = np.unique(key[begins], return_index=True)
         lists = pa.ListArray.from_arrays(pa.array((2 * np.append(first, len(spans))).astype(np.int32)), pa.array(spans.ravel()))
-        return pa.table([pa.array(docs.view(np.int64)), lists], ["key", "spans"])
+        return pa.table([pa.array(docs), lists], ["key", "spans"])
 
     return merge
 
@@ -199,6 +200,18 @@ def _filter_words(keys: DataFrame) -> np.ndarray:
     return out.astype(np.uint32)
 
 
+def _possibly_in(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that is true for every key in ``keys`` and for few others."""
+    known = keys.sparkSession.sparkContext.broadcast(_filter_words(keys))
+
+    @F.arrow_udf("boolean")
+    def test(some: pa.Array) -> pa.Array:
+        slot = some.to_numpy() % _FILTER_BITS
+        return pa.array((known.value[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1)
+
+    return test
+
+
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove every word inside a run of ``length`` words that a document with a smaller id has.
 
@@ -208,28 +221,23 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     than all others, and rows that share an id don't affect each other. Two different windows
     are taken for equal only if their 64-bit hashes are.
     """
-    spark = docs.sparkSession
+    # An id names its document, and packs well, unless other rows have it too.
+    id_hash = F.xxhash64("doc_id")
+    repeated = _possibly_in(docs.groupBy(id_hash.alias("key")).count().filter("count > 1"))
     keyed = docs.select(
         "doc_id",
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"),
-        F.xxhash64("doc_id", "text").alias("key"),
+        F.when(repeated(id_hash) | F.isnull("doc_id"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")).alias("key"),
     )
-    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     packets = keyed.select("key", "id", "text").mapInArrow(_packets(buckets, length), _PACKET_SQL)
     shared = packets.groupBy("bucket").applyInArrow(_shared_windows(buckets), _LOSS_SQL)
     lost = stored(shared.groupBy("range").applyInArrow(_intervals(length), "key long, spans array<int>"), "substrings")
 
-    known = spark.sparkContext.broadcast(_filter_words(lost))
-
-    @F.arrow_udf("boolean")
-    def may_lose(keys: pa.Array) -> pa.Array:
-        slot = keys.to_numpy() % _FILTER_BITS
-        return pa.array((known.value[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1)
-
     # Only documents that may lose words have to meet the list of losses.
-    marked = keyed.select("doc_id", "text", "key", may_lose("key").alias("may_lose"))
+    marked = keyed.select("doc_id", "text", "key", _possibly_in(lost)(F.col("key")).alias("may_lose"))
     none = F.lit(None).cast("array<int>").alias("spans")
     whole = marked.filter("not may_lose").select("doc_id", "text", none)
     cut = marked.filter("may_lose").join(lost, "key", "left").select("doc_id", "text", "spans")
