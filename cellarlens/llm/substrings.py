@@ -78,10 +78,11 @@ def _first_holders(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _packets(buckets: int, length: int):
+def _packets(buckets: int, length: int, key_of: Callable[..., np.ndarray]):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            all_keys, all_ids = batch.column("key").to_numpy(), batch.column("id").to_numpy()
+            all_ids = batch.column("id").to_numpy()
+            all_keys = key_of(all_ids, batch.column("id_hash").to_numpy(), batch.column("row_hash").to_numpy())
             for piece in text_slices(batch.column("text"), _SLICE):
                 words = find_words(piece)
                 start, hashes = hash_windows(hash_words(piece.data, words), words, length)
@@ -200,14 +201,13 @@ def _filter_words(keys: DataFrame) -> np.ndarray:
     return out.astype(np.uint32)
 
 
-def _possibly_in(keys: DataFrame) -> Callable[[Column], Column]:
+def _possibly_in(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A test that is true for every key in ``keys`` and for few others."""
     known = keys.sparkSession.sparkContext.broadcast(_filter_words(keys))
 
-    @F.arrow_udf("boolean")
-    def test(some: pa.Array) -> pa.Array:
-        slot = some.to_numpy() % _FILTER_BITS
-        return pa.array((known.value[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1)
+    def test(some: np.ndarray) -> np.ndarray:
+        slot = some % _FILTER_BITS
+        return (known.value[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1
 
     return test
 
@@ -221,23 +221,34 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     than all others, and rows that share an id don't affect each other. Two different windows
     are taken for equal only if their 64-bit hashes are.
     """
-    # An id names its document, and packs well, unless other rows have it too.
-    id_hash = F.xxhash64("doc_id")
-    repeated = _possibly_in(docs.groupBy(id_hash.alias("key")).count().filter("count > 1"))
     keyed = docs.select(
         "doc_id",
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"),
-        F.when(repeated(id_hash) | F.isnull("doc_id"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")).alias("key"),
+        F.xxhash64(F.coalesce("doc_id", F.lit((1 << 63) - 1))).alias("id_hash"),
+        F.xxhash64("doc_id", "text").alias("row_hash"),
     )
+    repeated = _possibly_in(keyed.groupBy(F.col("id_hash").alias("key")).count().filter("count > 1"))
+
+    def key_of(ids: np.ndarray, id_hashes: np.ndarray, row_hashes: np.ndarray) -> np.ndarray:
+        """An id names its document, and packs well, unless other rows have it too."""
+        return np.where(repeated(id_hashes), row_hashes, ids)
+
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
-    packets = keyed.select("key", "id", "text").mapInArrow(_packets(buckets, length), _PACKET_SQL)
+    packets = keyed.select("id", "id_hash", "row_hash", "text").mapInArrow(_packets(buckets, length, key_of), _PACKET_SQL)
     shared = packets.groupBy("bucket").applyInArrow(_shared_windows(buckets), _LOSS_SQL)
     lost = stored(shared.groupBy("range").applyInArrow(_intervals(length), "key long, spans array<int>"), "substrings")
 
+    losing = _possibly_in(lost)
+
+    @F.arrow_udf("key long, may_lose boolean")
+    def mark(ids: pa.Array, id_hashes: pa.Array, row_hashes: pa.Array) -> pa.Array:
+        keys = key_of(ids.to_numpy(), id_hashes.to_numpy(), row_hashes.to_numpy())
+        return pa.StructArray.from_arrays([pa.array(keys), pa.array(losing(keys))], ["key", "may_lose"])
+
     # Only documents that may lose words have to meet the list of losses.
-    marked = keyed.select("doc_id", "text", "key", _possibly_in(lost)(F.col("key")).alias("may_lose"))
+    marked = keyed.select("doc_id", "text", mark("id", "id_hash", "row_hash").alias("mark")).select("doc_id", "text", "mark.*")
     none = F.lit(None).cast("array<int>").alias("spans")
     whole = marked.filter("not may_lose").select("doc_id", "text", none)
     cut = marked.filter("may_lose").join(lost, "key", "left").select("doc_id", "text", "spans")
