@@ -48,7 +48,8 @@ def strings_ending(data: np.ndarray, positions: np.ndarray, length: int) -> np.n
     return recent[positions] & np.uint64((1 << (8 * length)) - 1)
 
 
-def _tagged(strings: np.ndarray, length: int) -> np.ndarray:
+def tagged(strings: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes of each string, in integer form."""
     low = np.uint64((1 << (8 * length)) - 1)
     return (strings & low) | np.uint64(length << 56)
 
@@ -149,22 +150,22 @@ class ContextTrie:
     def log_probability(self, data: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of the byte at each position."""
         recent, same = np.unique(strings_ending(data, positions, self.depth + 1), return_inverse=True)
-        return self._of_strings(recent)[same]
+        return self.of_strings(recent)[same]
 
-    def _of_strings(self, recent: np.ndarray) -> np.ndarray:
+    def of_strings(self, recent: np.ndarray) -> np.ndarray:
         """The same for the last byte of each string of ``depth`` + 1 bytes."""
         out = np.zeros(len(recent))
         left = np.arange(len(recent))
         excluding = np.zeros(len(recent), bool)
         total, escape = np.zeros(len(recent), np.float32), np.zeros(len(recent), np.float32)
         for length in range(self.depth + 1, 0, -1):
-            place = self.strings.find(_tagged(recent, length))
+            place = self.strings.find(tagged(recent, length))
             hit = place >= 0
             found = place[hit]
             out[left[hit]] += np.where(excluding[hit], self.count[found] - total[hit], self.plain[found])
             recent, left, excluding = recent[~hit], left[~hit], excluding[~hit]
             total, escape = total[~hit], escape[~hit]
-            context = self.contexts.find(_tagged(recent >> np.uint64(8), length - 1))
+            context = self.contexts.find(tagged(recent >> np.uint64(8), length - 1))
             known = context >= 0
             at = context[known]
             out[left[known]] += np.where(excluding[known], escape[known] - total[known], self.escape[at])

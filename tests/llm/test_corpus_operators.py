@@ -5,9 +5,10 @@ import hashlib
 import random
 import tempfile
 
+import numpy as np
 import pytest
 
-from cellarlens.llm import chat, decontamination, lm_scores, mixing, sharding, simhash, substrings, topk, toxicity, warc
+from cellarlens.llm import chat, context_trie, decontamination, lm_scores, mixing, sharding, simhash, substrings, topk, toxicity, warc
 
 DOCS = "doc_id long, text string, source string, size string, shard string"
 
@@ -128,6 +129,22 @@ def test_language_scores_count_all_tokens(spark, docs, none, monkeypatch):
     assert lm_scores.language_scores(none, none).count() == 0
 
 
+def test_rare_strings_count_in_language_scores(spark, monkeypatch):
+    """Random letters with over a million distinct strings, most of them seen once."""
+    monkeypatch.setattr(lm_scores, "MOST_STRINGS", 1000)
+    monkeypatch.setattr(lm_scores, "_PART", 20000)
+    draw = random.Random(9)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=4000)) for _ in range(110)]
+    texts += [texts[0][:500] + " 0 unseen", "", "abc"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    data, positions, _ = context_trie.word_stream([t.encode() for t in texts[:110]], lm_scores.DEPTH)
+    found = [np.unique(context_trie.strings_ending(data, positions, n) | np.uint64(n << 56), return_counts=True) for n in range(1, 8)]
+    trie = context_trie.ContextTrie.build(*map(np.concatenate, zip(*found)), lm_scores.DEPTH)
+    for r in lm_scores.language_scores(rows, rows.filter("doc_id < 110")).collect():
+        data, positions, _ = context_trie.word_stream([texts[r.doc_id].encode()], lm_scores.DEPTH)
+        assert r.score == pytest.approx(trie.log_probability(data, positions).sum() / np.log(10), rel=1e-5)
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://b.org/x", "same"), (2, None, "same"), (3, "http://a.org/é\r\nq", "é\r\n\r\nWARC/1.1\r\n"), (4, "bad[", None), (5, "http://a.org", "")]
     path = tempfile.mkdtemp(prefix="archives-") + "/out"
