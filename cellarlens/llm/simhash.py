@@ -66,18 +66,18 @@ def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits``, the SimHash of each document's shingles as a signed long."""
+def fingerprints(docs: DataFrame, width: int = 3, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns in ``carry`` and ``bits``, the SimHash of each document's shingles as a signed long."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id")
             for piece in text_slices(batch.column("text")):
                 bits = _majority_bits(*shingle_hashes(piece, width))
-                own = ids.slice(piece.first_row, len(piece))
-                yield pa.RecordBatch.from_arrays([own, pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+                own = [batch.column(c).slice(piece.first_row, len(piece)) for c in ("doc_id", *carry)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(bits.view(np.int64))], ["doc_id", *carry, "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(mark, "doc_id bigint, bits bigint")
+    kinds = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in carry)
+    return docs.select("doc_id", "text", *carry).mapInArrow(mark, f"doc_id bigint, {kinds}bits bigint")
 
 
 def group_close(bits: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
@@ -156,20 +156,21 @@ def close_links(distinct: DataFrame) -> DataFrame:
     return filed.repartition("key").sortWithinPartitions("key").mapInArrow(_link_batches, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, width: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 3, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each document's fingerprint and its group of near-duplicates.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are left out. Returns ``doc_id``,
-    ``bits`` and ``component_id``, the smallest id reachable over fingerprints that differ in at
-    most three bits. Documents without words share the fingerprint 0. Null ids belong to groups
+    ``docs`` needs ``doc_id`` and ``text``; other columns are left out, save those in ``carry``.
+    Returns ``doc_id``, ``carry``, ``bits``, ``component``, a fingerprint that is the group's own
+    key, and ``component_id``, the smallest id reachable over fingerprints that differ in at most
+    three bits. Groups can have the same ``component_id`` where ids are shared or null. Documents without words share the fingerprint 0. Null ids belong to groups
     but never name one, unless no member has an id.
     """
-    marked = stored(fingerprints(docs, width), "simhash")
+    marked = stored(fingerprints(docs, width, carry), "simhash")
     distinct = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "simhash")
     groups = stored(connected_components(close_links(distinct.select("bits"))), "simhash")
     joined = distinct.join(groups, distinct["bits"] == groups["node"], "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("component")
     )
     smallest = stored(joined.groupBy("component").agg(F.min("first_id").alias("component_id")), "simhash")
-    named = stored(joined.join(smallest, "component").select("bits", "component_id"), "simhash")
-    return marked.join(named, "bits").select("doc_id", "bits", "component_id")
+    named = stored(joined.join(smallest, "component").select("bits", "component", "component_id"), "simhash")
+    return marked.join(named, "bits").select("doc_id", *carry, "bits", "component", "component_id")

@@ -27,12 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each group; rows that share the kept id, or have none, are told apart by text."""
+    """Keep one row of each group, the one with the smallest id; ids can be shared or missing.
+
+    Rows are known by id and text together. Rows without an id come last in their group.
+    """
     ship_package(spark)
-    groups = simhash.near_duplicates(docs)
-    others = stored(groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"), "pipeline")
-    kept = docs.join(others.distinct(), docs["doc_id"].eqNullSafe(others["doc_id"]), "left_anti")
-    return kept.dropDuplicates(["doc_id"])
+    text = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit("")))
+    known = docs.withColumn("row_key", F.sha2(text, 256))
+    groups = simhash.near_duplicates(known, carry=("row_key",))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = stored(groups.groupBy("component").agg(first.alias("row_key")).select("row_key"), "pipeline")
+    return known.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cellarlens.llm import chat, context_trie, decontamination, lm_scores, mixing, sharding, simhash, substrings, topk, toxicity, warc
 
 DOCS = "doc_id long, text string, source string, size string, shard string"
@@ -63,6 +64,19 @@ def test_copies_share_a_group_named_by_the_smallest_id(docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, none):
+    """Made-up texts: several without an id, and two different ones under one id."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(1, text("a")), (None, text("a")), (None, text("b")), (None, text("c")), (None, text("c")), (None, text("d"))]
+    rows += [(5, text("e")), (5, text("a")), (6, text("e")), (7, text("f")), (7, text("g")), (8, None), (None, "")]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [(1, "a"), (None, "b"), (None, "c"), (None, "d"), (5, "e"), (7, "f"), (7, "g")]
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter([(i, text(n)) for i, n in want] + [(8, None)])
+    assert corpus_pipeline.drop_near_duplicates(spark, none, "").count() == 0
+
+
 def test_later_documents_lose_shared_passages(docs, none):
     got = {(r.doc_id, r.n_words): r for r in substrings.without_repeats(docs).collect()}
     assert (got[1, 60].n_removed, got[2, 62].n_removed, got[2, 62].kept) == (0, 60, "x y")
