@@ -39,11 +39,15 @@ def chat_transcripts(turns: DataFrame) -> DataFrame:
 
     ``turns`` needs ``conv_id``, ``turn``, ``role`` and ``text``; other columns are left out.
     Turns are ordered by ``turn``, then role and text; a turn that was logged twice in a
-    conversation counts once. Rows without a conversation id form one conversation. Returns
-    ``conv_id``, ``n_turns``, ``copies`` (equal conversations it stands for) and ``text``.
+    conversation counts once. Nothing tells which turns without a conversation id belong together,
+    so each such row is a conversation of one turn, kept even where others equal or contain it.
+    Returns ``conv_id``, ``n_turns``, ``copies`` (equal conversations it stands for) and ``text``.
     """
     turn = F.struct("turn", "role", "text")
-    whole = turns.groupBy("conv_id").agg(F.array_sort(F.collect_set(turn)).alias("turns"))
+    single = turns.filter("conv_id is null").select(
+        "conv_id", F.lit(1).alias("n_turns"), F.lit(1).cast("long").alias("copies"), render(F.array(turn)).alias("text")
+    )
+    whole = turns.filter("conv_id is not null").groupBy("conv_id").agg(F.array_sort(F.collect_set(turn)).alias("turns"))
     whole = stored(whole.withColumn("hashes", _prefix_hashes(F.col("turns"))), "chat")
 
     last = F.struct(F.size("hashes").alias("n"), F.element_at("hashes", -1).alias("hash"))
@@ -52,7 +56,7 @@ def chat_transcripts(turns: DataFrame) -> DataFrame:
     shorter = F.slice("hashes", 1, F.size("hashes") - 1)
     prefixes = whole.select(F.posexplode(shorter).alias("at", "hash")).select(F.struct((F.col("at") + 1).alias("n"), "hash").alias("end"))
     kept = stored(unique.join(prefixes.distinct(), "end", "left_anti").select("conv_id", "copies"), "chat")
-    kept = kept.withColumnRenamed("conv_id", "kept_id")
-    return whole.join(kept, whole["conv_id"].eqNullSafe(kept["kept_id"])).select(
+    named = whole.join(kept, "conv_id").select(
         "conv_id", F.size("turns").alias("n_turns"), "copies", render(F.col("turns")).alias("text")
     )
+    return named.union(single)

@@ -187,3 +187,12 @@ def test_only_the_longest_snapshots_are_rendered(spark):
     assert set(got) == {2, 4, None} and (got[2].copies, got[2].n_turns) == (2, 2)
     assert got[2].text == "<|user|>\nhi<|end|>\n<|assistant|>\n<|end|>\n"
     assert chat.chat_transcripts(df.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation_stay_apart(spark):
+    # invented chat turns; three people say the same, and a conversation begins with it too
+    turns = [(None, 0, "user", "hi")] * 3 + [(None, 1, "user", "bye"), (1, 0, "user", "hi"), (1, 1, "user", "so")]
+    got = chat.chat_transcripts(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    single = collections.Counter((r.text, r.n_turns, r.copies) for r in got if r.conv_id is None)
+    assert single == {("<|user|>\nhi<|end|>\n", 1, 1): 3, ("<|user|>\nbye<|end|>\n", 1, 1): 1}
+    assert [r.n_turns for r in got if r.conv_id == 1] == [2]
