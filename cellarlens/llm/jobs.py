@@ -15,7 +15,6 @@ from cellarlens.llm import (
     chat,
     decontamination,
     lm_scores,
-    merkle,
     mixing,
     packing,
     sharding,
@@ -126,33 +125,6 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard_by_bytes(table(spark, data_dir, "documents"), SHARDS)
 
 
-MANIFEST_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
-
-
-def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One hash over all documents, a proof for each, and whether the proofs expose changed rows.
-
-    As a drill, about a seventh of the documents, chosen by the hash of their ids, are checked with
-    one character too many in ``n_chars``. ``verified`` is false for these and true for the rest.
-    """
-    docs = table(spark, data_dir, "documents")
-    changed = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in MANIFEST_FIELDS]
-    seen = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, merkle.row_digest(changed))
-    proofs = merkle.manifest(
-        docs.withColumn("seen", seen), MANIFEST_FIELDS, tree="lang", order="doc_id", carry=("doc_id", "seen")
-    )
-    proofs = proofs.withColumn("folded_root", merkle.root_from(F.coalesce("seen", "leaf"), F.col("path")))
-    return proofs.select(
-        "doc_id",
-        "leaf",
-        "subroot",
-        "root",
-        merkle.siblings_digest(F.col("path")).alias("proof_sha256"),
-        "folded_root",
-        (F.col("folded_root") == F.col("root")).alias("verified"),
-    )
-
-
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents cut and packed into training sequences of 2,048 tokens.
 

@@ -9,7 +9,7 @@ treated in the same way until one root is left.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -173,3 +173,26 @@ def manifest(
         F.col("all").alias("root"),
         F.concat("path", "last").alias("path"),
     )
+
+
+def audited(
+    rows: DataFrame, fields: Sequence[str], tree: str, order: str, now: Mapping[str, str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """The :func:`manifest` of a table, and whether each row as it is now still belongs to it.
+
+    ``now`` names, for fields that can have changed since, the columns that hold their present
+    values. ``folded_root`` is the root that follows from these and the row's proof; ``verified``
+    says whether it is the manifest's. ``proof_sha256`` is the hash of the proof's digests.
+    """
+    present = row_digest([F.col(now.get(field, field)) for field in fields])
+    proofs = manifest(rows.withColumn("_present", present), fields, tree, order, [*carry, "_present"])
+    proofs = proofs.withColumn("folded_root", root_from(F.col("_present"), F.col("path")))
+    return proofs.select(
+        *carry,
+        "leaf",
+        "subroot",
+        "root",
+        siblings_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

@@ -1,11 +1,10 @@
 """The manifest against trees built in plain Python, on small and odd tables."""
 
 import hashlib
-import zlib
 
 import pytest
 
-from cellarlens.llm import jobs, merkle
+from cellarlens.llm import merkle
 
 FIELDS = ["doc_id", "lang", "text"]
 
@@ -78,10 +77,8 @@ def test_one_row_is_its_own_root_and_no_rows_have_none(spark):
     assert result(df.limit(0)) == []
 
 
-def test_changed_documents_fail_their_proof(spark, sf0001):
-    docs = {r.doc_id: r for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
-    rows = jobs.document_manifest(spark, sf0001).collect()
-    assert {r.doc_id for r in rows} == set(docs) and len({r.root for r in rows}) == 1
-    for r in rows:
-        touched = zlib.crc32(str(r.doc_id).encode()) % 7 == 0 and docs[r.doc_id].n_chars is not None
-        assert r.verified == (r.folded_root == r.root) == (not touched)
+def test_changed_rows_fail_their_proof(spark):
+    df = spark.createDataFrame([(i, "en", "a", "b" if i % 3 == 0 else "a") for i in range(20)], "doc_id long, lang string, text string, seen string")
+    rows = merkle.audited(df, FIELDS, "lang", "doc_id", now={"text": "seen"}, carry=("doc_id",)).collect()
+    assert {r.doc_id for r in rows if not r.verified} == set(range(0, 20, 3))
+    assert all(r.verified == (r.folded_root == r.root) for r in rows)
