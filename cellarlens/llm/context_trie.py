@@ -58,7 +58,7 @@ class Lookup:
     """Positions of 64-bit keys in the array that it was built from, by open addressing."""
 
     def __init__(self, keys: np.ndarray):
-        self.bits = max(4, int(len(keys) * 3).bit_length())
+        self.bits = max(4, int(len(keys) * 1.5).bit_length())
         self.keys = np.zeros(1 << self.bits, np.uint64)
         self.places = np.full(1 << self.bits, -1, np.int32)
         left, slots = np.arange(len(keys)), self._slots(keys)

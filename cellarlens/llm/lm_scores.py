@@ -28,9 +28,9 @@ TAIL = 3
 #: Strings and words whose values every task holds, at most; all others are joined.
 MOST_STRINGS, MOST_WORDS = 1 << 21, 1 << 18
 #: Strings from which on a part of the trie is closed at the end of a group.
-_PART = 1 << 20
+_PART = 1 << 18
 #: Distinct keys that a task gathers before it passes their counts on.
-_HELD_KEYS = 1 << 21
+_HELD_KEYS = 1 << 20
 #: Bytes of text scored at once: strings that recur in them are scored once.
 _SLICE = 1 << 20
 #: Stands for the end of a text among word hashes.
