@@ -11,6 +11,8 @@ Each task packs the texts that it reads, so tokens are never shuffled.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -58,11 +60,13 @@ class Piece(NamedTuple):
 
 
 #: Tokens and examples that a task chooses from at once.
-_POOL_TOKENS, _POOL_EXAMPLES = 1 << 21, 1 << 12
+_POOL_TOKENS, _POOL_EXAMPLES = 1 << 20, 1 << 10
 #: Characters encoded at once; a longer text is cut at white space for it.
 _CHUNK = 1 << 20
-#: Words whose ids a worker remembers.
+#: Words whose ids a worker remembers: at most twice as many.
 _WORDS = 1 << 19
+#: Letters and the marks behind them. An apostrophe is left out, since it can belong to what follows.
+_PLAIN_WORD = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
 #: Bytes of ids in one batch of results.
 _BATCH = 1 << 23
 
@@ -164,7 +168,9 @@ def sequences(examples: Iterator[Piece], limits: Limits, cut: bool) -> Iterator[
 class Encoder:
     """Token ids of texts as little-endian 32-bit integers, for tokenizers that drop white space.
 
-    Such a tokenizer never joins two words, so each word is encoded once and remembered.
+    Such a tokenizer never joins two words, so each word is encoded once and remembered. Where it
+    also lower-cases words and sets punctuation apart, the marks behind a word are encoded on their
+    own, and plain words go to its model without passing its text rules.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -173,41 +179,44 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # A text that spells out a special token doesn't get one.
         self.tokenizer.encode_special_tokens = True
-        if self.tokenizer.encode("a b", add_special_tokens=False).ids != [
-            i for word in "ab" for i in self.tokenizer.encode(word, add_special_tokens=False).ids
-        ]:
-            raise ValueError("the tokenizer must encode words apart from the white space between them")
+        self.model = self.tokenizer.model
         self.ids: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        if self._whole(b"word a") != self._whole(b"word") + self._whole(b"a"):
+            raise ValueError("the tokenizer must encode words apart from the white space between them")
+        self.plain = self._whole(b"Word?!") == self._letters(b"word") + self._whole(b"?!")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null has none."""
-        out, held, size = [], [], 0
-        for text in texts:
-            parts = []
-            for chunk in _chunks((text or "").encode()):
-                words = chunk.split()
-                parts.append(words)
-                held.append(words)
-                size += len(chunk)
-                if size > _CHUNK:
-                    self._encode_held(held)
-                    held, size = [], 0
-            out.append(parts)
-        self._encode_held(held)
-        return [b"".join(part[0] for part in parts) for parts in out]
-
-    def _encode_held(self, held: list[list[bytes]]) -> None:
-        """Put the joined ids of each list of words in its place."""
-        words = set().union(*held)
-        new = list(words - self.ids.keys())
-        if len(self.ids) + len(new) > _WORDS:
-            self.ids.clear()
-            new = list(words)
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        for word, encoding in zip(new, found, strict=True):
-            self.ids[word] = np.array(encoding.ids, "<u4").tobytes()
-        for part in held:
-            part[:] = [b"".join(map(self.ids.__getitem__, part))]
+        return [b"".join(map(self._ids, _chunks((text or "").encode()))) for text in texts]
+
+    def _ids(self, chunk: bytes) -> bytes:
+        words = (chunk.lower() if self.plain else chunk).split()
+        found = list(map(self.ids.get, words))
+        if None in found:
+            found = [self._learn(word) if ids is None else ids for word, ids in zip(words, found, strict=True)]
+            if len(self.ids) > _WORDS:  # words not met for long are forgotten
+                self.older, self.ids = self.ids, {}
+        return b"".join(found)
+
+    def _learn(self, word: bytes) -> bytes:
+        ids = self.ids.get(word) or self.older.get(word)
+        if ids is None:
+            parts = _PLAIN_WORD.fullmatch(word) if self.plain else None
+            if parts is None:
+                ids = self._whole(word)
+            elif parts[2]:
+                ids = self._learn(parts[1]) + self._learn(parts[2])
+            else:
+                ids = self._letters(word)
+        self.ids[word] = ids
+        return ids
+
+    def _whole(self, word: bytes) -> bytes:
+        return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, word: bytes) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(word.decode())]).tobytes()
 
 
 def _chunks(text: bytes) -> Iterator[bytes]:
