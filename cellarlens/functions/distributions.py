@@ -70,14 +70,6 @@ def student_t_quantile(p: Column, dof: Column) -> Column:
     return F.when(ok, (found["lo"] + found["hi"]) / 2)
 
 
-def normal_quantile(p: Column) -> Column:
-    """Standard normal quantile: sqrt(2) * erfinv(2p - 1), for 0 < p < 1."""
-    p = p.cast("double")
-    ok = p.isNotNull() & (p > 0) & (p < 1)
-    safe = F.when(ok, 2 * p - 1).otherwise(F.lit(0.0))
-    return F.when(ok, F.sqrt(F.lit(2.0)) * _reflect_double(_ERF, "erfInv", safe))
-
-
 def normal_upper_tail(z: Column) -> Column:
     """P(Z > z) for a standard normal Z: erfc(z / sqrt 2) / 2."""
     z = z.cast("double")

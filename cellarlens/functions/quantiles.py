@@ -180,13 +180,14 @@ def quantile_bin_labels(
     labels: Sequence[str],
     label_col: str,
     group_cols: Sequence[str] = (),
+    fail_on_ties: bool = True,
 ) -> DataFrame:
     """Label rows by equal-frequency bins of ``value_col`` (``len(labels)`` bins).
 
     Edges are the exact 0, 1/k, ..., 1 quantiles. Bins are closed on the right and
     the first also holds the minimum, so a value equal to an edge takes the lower
-    label. Equal edges make the bins ambiguous and fail the job. Rows with a NULL
-    value get a NULL label.
+    label. Equal edges make the bins ambiguous and fail the job, or give the group's
+    rows NULL labels without ``fail_on_ties``. Rows with a NULL value get a NULL label.
     """
     k = len(labels)
     fractions = [i / k for i in range(k + 1)]
@@ -197,7 +198,9 @@ def quantile_bin_labels(
         "_edges_ok",
         F.when(
             distinct_edges < k + 1,
-            F.raise_error(F.lit(f"bin edges of {value_col} are not unique; lower the number of bins")),
+            F.raise_error(F.lit(f"bin edges of {value_col} are not unique; lower the number of bins"))
+            if fail_on_ties
+            else F.lit(False),
         ).otherwise(F.lit(True)),
     )
     inner = F.array(*[F.col(n) for n in names[1:-1]])

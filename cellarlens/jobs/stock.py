@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarlens.operators import stock
+from cellarlens.operators import demand, stock
+from cellarlens.session import ship_package
 from cellarlens.sources.tables import RawTables
 
 
@@ -24,3 +25,20 @@ def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands that stores will run out of, from the last 90 days of 2024."""
     t = RawTables(spark, data_dir)
     return stock.stockout_risk(t.end_inventory, t.sales, t.purchases)
+
+
+def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units that stores can send each other at the end of 2024 so that fewer run out."""
+    t = RawTables(spark, data_dir)
+    return stock.stock_transfers(t.end_inventory, t.sales, t.purchases)
+
+
+def intermittent_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected daily units of every store and brand, from the sales of 2024."""
+    return demand.intermittent_demand(RawTables(spark, data_dir).sales)
+
+
+def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks of 2024 in which a brand's demand moved to a new level."""
+    ship_package(spark)
+    return demand.demand_shifts(RawTables(spark, data_dir).sales)

@@ -8,6 +8,7 @@ from cellarlens.jobs import vendor, vendor_analysis
 from cellarlens.plans import runs, validation
 from cellarlens.sources import catalog, files
 from cellarlens.sources.tables import INVOICES, PURCHASES, RAW_TABLES, SALES, RawTables, table_path
+from cellarlens.streaming import orders as order_streams
 from cellarlens.streaming import sales as streams
 
 # Timestamp columns of each raw export, for formats that carry no types.
@@ -93,6 +94,17 @@ def vendor_daily_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.vendor_daily_sales_stream(spark, table_path(data_dir, SALES))
 
 
+def vendor_daily_margin_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily gross margin per vendor maintained from the sale-line stream."""
+    t = RawTables(spark, data_dir)
+    return streams.vendor_daily_margin_stream(spark, table_path(data_dir, SALES), t.purchases, t.price_list)
+
+
+def late_invoices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders received by the end of 2024 that had no invoice 30 days later, from both streams."""
+    return order_streams.late_invoices_stream(spark, table_path(data_dir, PURCHASES), table_path(data_dir, INVOICES))
+
+
 def purchases_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase-line files appended exactly once into a stored table."""
     return streams.purchases_stream_ingest(spark, table_path(data_dir, PURCHASES))

@@ -125,11 +125,6 @@ def distribution_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.distribution_stats(_clean(spark, data_dir))
 
 
-def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shapiro-Wilk test of vendor sales, margin and turnover."""
-    return statistics.normality_test(_clean(spark, data_dir))
-
-
 def moment_normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normality of sales, margin and turnover from the skewness and kurtosis of all vendors."""
     columns = ["TotalSalesDollars", "ProfitMargin", "StockTurnover"]

@@ -50,7 +50,7 @@ def drop_missing(df: DataFrame, column: str) -> DataFrame:
     return df.where(cond)
 
 
-def dedup_first(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+def dedup_first(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``key``: the first under ``order``; all of its columns unchanged.
 
     Rows with a NULL key form one group of their own. ``order`` must be a total

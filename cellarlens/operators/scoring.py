@@ -43,8 +43,10 @@ def resolve_weights(weights: Mapping[str, float] | None) -> dict[str, float]:
     return {k: float(weights[k]) for k in DEFAULT_WEIGHTS}
 
 
-def minmax_scores(df: DataFrame, specs: Sequence[tuple[str, str, bool]]) -> DataFrame:
-    """Add min-max scaled scores: ``(x - min) / (max - min) * 100`` over all rows.
+def minmax_scores(
+    df: DataFrame, specs: Sequence[tuple[str, str, bool]], group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Add min-max scaled scores: ``(x - min) / (max - min) * 100`` over all rows of a group.
 
     ``specs`` holds ``(input column, score column, inverse)``. Missing values count
     as 0; an inverse score is 100 minus the scaled value; a constant or absent
@@ -53,12 +55,15 @@ def minmax_scores(df: DataFrame, specs: Sequence[tuple[str, str, bool]]) -> Data
     present = [(src, out, inv) for src, out, inv in specs if src in df.columns]
     if present:
         filled = {src: F.coalesce(F.col(src).cast("double"), F.lit(0.0)) for src, _, _ in present}
-        bounds = df.agg(
-            F.struct(
-                *[F.min(filled[s]).alias(f"min_{s}") for s, _, _ in present],
-                *[F.max(filled[s]).alias(f"max_{s}") for s, _, _ in present],
-            ).alias("b")
-        ).scalar()
+        found = F.struct(
+            *[F.min(filled[s]).alias(f"min_{s}") for s, _, _ in present],
+            *[F.max(filled[s]).alias(f"max_{s}") for s, _, _ in present],
+        ).alias("_bounds")
+        if group_cols:
+            df = df.join(df.groupBy(*group_cols).agg(found), list(group_cols))
+            bounds = F.col("_bounds")
+        else:
+            bounds = df.agg(found).scalar()
     cols = {}
     for src, out, inv in specs:
         if src not in df.columns:
@@ -70,18 +75,20 @@ def minmax_scores(df: DataFrame, specs: Sequence[tuple[str, str, bool]]) -> Data
         cols[out] = F.when(hi == lo, F.lit(NEUTRAL_SCORE)).otherwise(
             100 - scaled if inv else scaled
         )
-    return df.withColumns(cols)
+    return df.withColumns(cols).drop("_bounds")
 
 
-def weighted_score(df: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """Five component scores, their weighted sum OverallScore, and the average Rank."""
+def weighted_score(
+    df: DataFrame, weights: Mapping[str, float] | None = None, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Five component scores, their weighted sum OverallScore, and the average Rank, per group."""
     w = resolve_weights(weights)
-    scored = minmax_scores(df, [(src, out, inv) for _, src, out, inv in SCORE_COMPONENTS])
+    scored = minmax_scores(df, [(src, out, inv) for _, src, out, inv in SCORE_COMPONENTS], group_cols)
     overall = None
     for key, _, out, _ in SCORE_COMPONENTS:
         term = F.col(out) * F.lit(w[key])
         overall = term if overall is None else overall + term
-    return average_rank(scored.withColumn("OverallScore", overall), "OverallScore", "Rank")
+    return average_rank(scored.withColumn("OverallScore", overall), "OverallScore", "Rank", group_cols)
 
 
 def tier_labels(n_segments: int) -> list[str]:
@@ -156,29 +163,6 @@ def segment_summary(segmented: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-_PRODUCT_TIES = ("VendorNumber", "VendorName", "Brand", "Description", "PurchasePrice", "ActualPrice", "Volume")
-
-# Display orders of the stored results as (column, descending), with tie keys that make them total.
-DISPLAY_ORDERS = {
-    "vendors": (("TotalSalesDollars", True), ("VendorNumber", False)),
-    "products": (("TotalPurchaseDollars", True), *[(c, False) for c in _PRODUCT_TIES]),
-    "scores": (("Rank", False), ("TotalSalesDollars", True), ("VendorNumber", False)),
-    "brands": (("TotalSalesDollars", False), ("Description", False)),
-}
-
-
-def sorted_summary(df: DataFrame, kind: str) -> DataFrame:
-    """Sort a result for display or export; apply as the last step only.
-
-    A full sort is a range shuffle, so stored tables are kept unsorted and only
-    exports and reports are ordered.
-    """
-    if kind not in DISPLAY_ORDERS:
-        raise ValueError(f"unknown summary kind {kind!r}; use one of {sorted(DISPLAY_ORDERS)}")
-    order = [F.desc_nulls_last(c) if desc else F.asc_nulls_last(c) for c, desc in DISPLAY_ORDERS[kind]]
-    return df.orderBy(*order)
-
-
 def numbered_top(df: DataFrame, order: Sequence[Column], n: int, position: str = "position") -> DataFrame:
     """The first ``n`` rows under ``order`` with their 1-based position.
 

@@ -145,3 +145,40 @@ def stockout_risk(
             F.when(short > 0, short).when(short.isNotNull(), 0.0).alias("short_units"),
         )
     )
+
+
+def stock_transfers(
+    end: DataFrame, sales: DataFrame, purchases: DataFrame, year_end: dt.date = YEAR_END, window: int = 90
+) -> DataFrame:
+    """Which store can send how many units of a brand to which store that is about to run out of it.
+
+    A store lacks its :func:`stockout_risk` units, rounded up; one that lacks none can spare what it
+    has beyond the units sold in the window. Of each brand, spare and lacking units are laid end to
+    end, largest store first, and those at the same place belong together. So no pairs of stores
+    are tried, and each brand takes one pass over its sorted ends.
+    """
+    risk = stockout_risk(end, sales, purchases, year_end, window)
+    lacking = F.ceil(F.coalesce("short_units", F.lit(0.0)))
+    sold = F.greatest(F.rint(F.col("daily_units") * window).cast("long"), F.lit(0))
+    units = risk.select(
+        *PLACE, (lacking > 0).alias("short"), F.when(lacking > 0, lacking).otherwise(F.col("on_hand") - sold).alias("units")
+    ).where("units > 0")
+
+    largest = Window.partitionBy("Brand", "short").orderBy(F.desc("units"), "Store").rowsBetween(Window.unboundedPreceding, 0)
+    ends = (
+        units.withColumn("end", F.sum("units").over(largest))
+        .groupBy("Brand", "end")
+        .agg(
+            F.max(F.when(~F.col("short"), F.col("Store"))).alias("from_store"),
+            F.max(F.when(F.col("short"), F.col("Store"))).alias("to_store"),
+        )
+    )
+    along = Window.partitionBy("Brand").orderBy("end")
+    # A unit belongs to the first store on each side whose units end at or behind it.
+    onward = Window.partitionBy("Brand").orderBy(F.desc("end")).rowsBetween(Window.unboundedPreceding, 0)
+    return ends.select(
+        "Brand",
+        F.last("from_store", ignorenulls=True).over(onward).alias("from_store"),
+        F.last("to_store", ignorenulls=True).over(onward).alias("to_store"),
+        (F.col("end") - F.lag("end", 1, 0).over(along)).alias("units"),
+    ).where("from_store is not null and to_store is not null")

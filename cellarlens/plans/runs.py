@@ -75,7 +75,7 @@ def vendor_run(
     tiers = scoring.segment_vendors(scored).select("VendorNumber", "OverallScore", "Rank", "Segment")
     store_table(tiers, VENDOR_SEGMENTS_TABLE, "replace")
     target = export_path or f"{exports_root(spark)}/{VENDOR_SCORES_TABLE}"
-    files.csv_export(scoring.sorted_summary(scored, "scores"), target)
+    files.csv_export(scored.orderBy("Rank", "VendorNumber"), target)
     return scored.select("VendorNumber", "VendorName", "TotalSalesDollars", "GrossProfit", "OverallScore", "Rank")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,19 +64,27 @@ def vendor_summary(
     left-joined onto the purchase rollup on VendorNumber. A vendor number spelled
     two ways gets two rows carrying the same sales, stock and price values.
     """
-    bought = vendor_purchases(purchases)
-    sold = vendor_sales(sales)
-    stock = vendor_inventory(begin_inventory, end_inventory)
-    prices = vendor_pricing(price_list)
+    return joined_rollups(
+        vendor_purchases(purchases),
+        vendor_sales(sales),
+        vendor_inventory(begin_inventory, end_inventory),
+        vendor_pricing(price_list),
+    )
+
+
+def joined_rollups(
+    bought: DataFrame, sold: DataFrame, stock: DataFrame, prices: DataFrame, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Join the four vendor rollups; ``group_cols`` of the first two set several summaries apart."""
     joined = (
-        bought.join(sold, "VendorNumber", "left")
+        bought.join(sold, [*group_cols, "VendorNumber"], "left")
         .join(stock, "VendorNumber", "left")
         .join(prices, "VendorNumber", "left")
     )
     zeroed = {
         c: F.coalesce(F.col(c), F.lit(0).cast(joined.schema[c].dataType)) for c in JOINED_MEASURES
     }
-    return joined.withColumns(zeroed).select(*VENDOR_SUMMARY_COLUMNS)
+    return joined.withColumns(zeroed).select(*group_cols, *VENDOR_SUMMARY_COLUMNS)
 
 
 def add_vendor_measures(df: DataFrame) -> DataFrame:
@@ -99,9 +109,11 @@ def add_vendor_measures(df: DataFrame) -> DataFrame:
     )
 
 
-def vendor_summary_clean(summary: DataFrame) -> DataFrame:
+def vendor_summary_clean(summary: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Clean names, fill gaps, keep one row per vendor number and add five measures.
 
+    ``group_cols`` set several summaries in one table apart.
+
     Of several raw spellings of one vendor number, the row whose raw name sorts
     first (byte order, NULL last) is kept; the sales, stock and price measures are
     equal across spellings, so the first-by-sales rule reduces to that.
@@ -112,7 +124,7 @@ def vendor_summary_clean(summary: DataFrame) -> DataFrame:
     filled = fill_missing(named)
     one_per_vendor = dedup_first(
         filled,
-        "VendorNumber",
+        [*group_cols, "VendorNumber"],
         [F.desc("TotalSalesDollars"), F.asc_nulls_last("_raw_name")],
     ).drop("_raw_name")
-    return add_vendor_measures(one_per_vendor).select(*VENDOR_SUMMARY_COLUMNS, *VENDOR_MEASURES)
+    return add_vendor_measures(one_per_vendor).select(*group_cols, *VENDOR_SUMMARY_COLUMNS, *VENDOR_MEASURES)

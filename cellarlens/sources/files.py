@@ -85,15 +85,20 @@ def _checked_cast(c: str, dtype: str) -> Column:
     )
 
 
+#: How exports write numbers. Codes like 007, 10D or 12E4 would read back otherwise and stay text.
+_WHOLE = r"^-?(0|[1-9]\d*)$"
+_NUMBER = r"^-?((0|[1-9]\d*)(\.\d+([eE][+-]?\d+)?|[eE][+-]\d+)?|inf|Infinity)$"
+
+
 def _infer_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """bigint if every value reads as a whole number, double if as a number, else string."""
+    """bigint if every value is written as a whole number, double if as a number, else string."""
     if not columns:
         return {}
     checks = []
     for c in columns:
         v = F.col(c)
-        checks.append(F.count_if(v.isNotNull() & v.try_cast("long").isNull()).alias(f"{c}__long"))
-        checks.append(F.count_if(v.isNotNull() & v.try_cast("double").isNull()).alias(f"{c}__double"))
+        checks.append(F.count_if(v.isNotNull() & ~(v.rlike(_WHOLE) & v.try_cast("long").isNotNull())).alias(f"{c}__long"))
+        checks.append(F.count_if(~v.rlike(_NUMBER)).alias(f"{c}__double"))
         checks.append(F.count(v).alias(f"{c}__n"))
     row = df.agg(*checks).first()
     types = {}

@@ -13,12 +13,13 @@ a digest of the source path, so two sources never share progress.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellarlens.operators.rollups import money_sum
-from cellarlens.session import checkpoint_root
+from cellarlens.operators.rollups import cents, money_sum
+from cellarlens.session import checkpoint_root, cut_lineage
 from cellarlens.sources.files import path_is_folder
 
 # Names how a stream's state and results are laid out in the checkpoint folder; it
@@ -118,33 +119,26 @@ def product_sales_stream(
     return spark.read.parquet(result_path)
 
 
-def vendor_daily_sales_stream(
+def batch_results(
     spark: SparkSession,
+    job: str,
     source: str,
+    summarise: Callable[[DataFrame], DataFrame],
     table: str | None = None,
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Daily lines, units and dollars per vendor, kept current as sale lines arrive.
+    """What ``summarise`` gives for every micro-batch of new files, of this run and all earlier ones.
 
-    ``sale_day`` is the calendar date of the zone-less SalesDate. Each micro-batch writes what it
-    adds to each vendor's days into a partition of its own, replacing that partition if the batch
-    is replayed; the result sums the partitions. So a line counts on its own day however late it
-    comes, and no state is kept between batches.
+    Each batch has a partition of its own, which is replaced if the batch is replayed. So if the
+    rows of several batches can be combined in any order, the result is the same for any order of
+    arrival, however late, and no state is kept between batches.
     """
-    _, state = _names(spark, "vendor_daily_sales_stream", source, table)
+    _, state = _names(spark, job, source, table)
     added_path = f"{checkpoint_root(spark)}/tables/{state}_added"
-    lines = _source(spark, source, max_files_per_batch).select(
-        "VendorNo", "SalesQuantity", "SalesDollars", F.to_date("SalesDate").alias("sale_day")
-    )
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         (
-            batch.groupBy("VendorNo", "sale_day")
-            .agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.sum("SalesQuantity").cast("long").alias("units"),
-                F.sum(F.rint(F.col("SalesDollars") * 100).cast("long")).alias("cents"),
-            )
+            summarise(batch)
             .withColumn("epoch", F.lit(epoch).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -153,20 +147,115 @@ def vendor_daily_sales_stream(
         )
 
     query = (
-        lines.writeStream.foreachBatch(write_batch)
+        _source(spark, source, max_files_per_batch)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", _checkpoint(spark, state))
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return (
-        spark.read.parquet(added_path)
-        .groupBy("VendorNo", "sale_day")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.sum("units").alias("units"),
-            (F.sum("cents") / 100).alias("dollars"),
+    return spark.read.parquet(added_path)
+
+
+def vendor_daily_sales_stream(
+    spark: SparkSession,
+    source: str,
+    table: str | None = None,
+    max_files_per_batch: int | None = None,
+) -> DataFrame:
+    """Daily lines, units and dollars per vendor, kept current as sale lines arrive.
+
+    ``sale_day`` is the calendar date of the zone-less SalesDate. A line counts on its own day
+    however late it comes.
+    """
+
+    def daily(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("VendorNo", F.to_date("SalesDate").alias("sale_day")).agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("SalesQuantity").cast("long").alias("units"),
+            F.sum(cents("SalesDollars")).alias("cents"),
+        )
+
+    added = batch_results(spark, "vendor_daily_sales_stream", source, daily, table, max_files_per_batch)
+    return added.groupBy("VendorNo", "sale_day").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        (F.sum("cents") / 100).alias("dollars"),
+    )
+
+
+def _unit_costs(purchases: DataFrame) -> DataFrame:
+    """What each vendor's brands cost, and from which day to before which other one."""
+    by_day = Window.partitionBy("VendorNo", "Brand").orderBy("since")
+    priced = (
+        purchases.where("PurchasePrice > 0")
+        .groupBy(F.col("VendorNumber").alias("VendorNo"), "Brand", F.to_date("PODate").alias("since"))
+        .agg(F.max("PurchasePrice").alias("unit_cost"))
+    )
+    changed = priced.withColumn("_before", F.lag("unit_cost").over(by_day)).where(
+        "_before is null or _before != unit_cost"
+    )
+    return changed.withColumn("until", F.lead("since").over(by_day)).drop("_before")
+
+
+def vendor_daily_margin_stream(
+    spark: SparkSession,
+    source: str,
+    purchases: DataFrame,
+    price_list: DataFrame,
+    table: str | None = None,
+    max_files_per_batch: int | None = None,
+) -> DataFrame:
+    """Daily sales, cost and gross margin per vendor, kept current as sale lines arrive.
+
+    A unit costs what the vendor's latest order of the brand on or before the day of sale paid, or
+    else what the price list says. Lines without such a cost or without dollars only count in
+    ``uncosted_lines``. Lines are summed per brand and day before they meet the costs, and only
+    changes of a cost are kept, so a brand's rows have few costs to choose from.
+    """
+    costs = cut_lineage(_unit_costs(purchases))
+    listed = cut_lineage(
+        price_list.where("PurchasePrice > 0").groupBy("Brand").agg(F.max("PurchasePrice").alias("list_cost"))
+    )
+
+    def margins(lines: DataFrame) -> DataFrame:
+        priced = F.col("SalesDollars").isNotNull()
+        sold = lines.groupBy("VendorNo", "Brand", F.to_date("SalesDate").alias("sale_day")).agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(~priced).alias("without_dollars"),
+            F.sum(cents("SalesDollars")).alias("sales"),
+            F.sum(F.when(priced, F.col("SalesQuantity"))).alias("units"),
         )
+        at_sale = (F.col("since") <= F.col("sale_day")) & (F.col("until").isNull() | (F.col("sale_day") < F.col("until")))
+        same = (sold["VendorNo"] == costs["VendorNo"]) & (sold["Brand"] == costs["Brand"])
+        known = (
+            sold.join(costs, same & at_sale, "left")
+            .select(sold["*"], "unit_cost")
+            .join(listed, "Brand", "left")
+            .withColumn("cost", F.rint(F.coalesce("unit_cost", "list_cost") * 100).cast("long"))
+        )
+        costed = F.col("cost").isNotNull()
+        return known.groupBy("VendorNo", "sale_day").agg(
+            F.sum(F.when(costed, F.col("sales"))).alias("sales"),
+            F.sum(F.col("units") * F.col("cost")).alias("cost"),
+            F.sum(F.when(costed, F.col("without_dollars")).otherwise(F.col("lines"))).alias("uncosted_lines"),
+        )
+
+    added = batch_results(spark, "vendor_daily_margin_stream", source, margins, table, max_files_per_batch)
+    totals = added.groupBy("VendorNo", "sale_day").agg(
+        F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"),
+        F.coalesce(F.sum("cost"), F.lit(0)).alias("cost"),
+        F.sum("uncosted_lines").alias("uncosted_lines"),
+    )
+    profit = F.col("sales") - F.col("cost")
+    return totals.select(
+        "VendorNo",
+        "sale_day",
+        (F.col("sales") / 100).alias("sales_dollars"),
+        (F.col("cost") / 100).alias("cost_dollars"),
+        (profit / 100).alias("gross_profit"),
+        F.when(F.col("sales") > 0, profit / F.col("sales") * 100).otherwise(F.lit(0.0)).alias("margin_pct"),
+        "uncosted_lines",
     )
 
 

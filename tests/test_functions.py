@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellarlens.functions.distributions import (
-    normal_quantile,
     student_t_quantile,
     student_t_two_sided_p,
 )
@@ -106,5 +105,3 @@ def test_student_t_p_values_and_quantiles(spark):
     assert p[2] is None
     q = df.select(student_t_quantile(F.lit(0.975), F.lit(4.0)).alias("q")).first().q
     assert q == pytest.approx(2.776445, abs=1e-6)
-    z = df.select(normal_quantile(F.lit(0.975)).alias("z")).first().z
-    assert z == pytest.approx(1.959964, abs=1e-6)

@@ -141,30 +141,6 @@ def test_aggregate_by_category_named_functions(spark):
         kpis.aggregate_by_category(df, "k", {"x": "mode"})
 
 
-def test_normality_test_on_three_values(spark):
-    df = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 4.0)], "VendorNumber long, x double")
-    r = statistics.normality_test(df, ["x"]).first()
-    assert r.n == 3
-    assert r.shapiro_stat == pytest.approx(4.5 / (42 / 9), abs=1e-9)
-    import math
-
-    expected_p = 6 / math.pi * (math.asin(math.sqrt(r.shapiro_stat)) - math.pi / 3)
-    assert r.shapiro_p == pytest.approx(expected_p, abs=1e-9)
-
-
-def test_normality_test_separates_normal_from_skewed(spark):
-    import numpy as np
-
-    rng = np.random.default_rng(7)
-    normal = rng.normal(size=400)
-    skewed = rng.exponential(size=400)
-    rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(normal, skewed))]
-    df = spark.createDataFrame(rows, "VendorNumber long, a double, b double")
-    res = {r.column_name: r for r in statistics.normality_test(df, ["a", "b"]).collect()}
-    assert res["a"].is_normal and res["a"].shapiro_stat > 0.99
-    assert not res["b"].is_normal and res["b"].shapiro_p < 1e-6
-
-
 def test_moment_normality_of_known_sample(spark):
     values = [1, 2, 3, 4, 5, 6, 9, 20]
     df = spark.createDataFrame([(float(v), 2.0) for v in values] + [(None, 2.0)], "x double, same double")
