@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-import zipfile
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarlens.session import checkpoint_root
+from cellarlens.session import checkpoint_root, ship_package
+
+__all__ = ["new_folder", "ship_package", "shuffle_partitions", "stored", "table"]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,18 +33,3 @@ def stored(df: DataFrame, kind: str = "table") -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to executors, once per session, for clusters where it isn't installed."""
-    context = spark.sparkContext
-    if getattr(context, "_shipped_package", None):
-        return
-    root = Path(__file__).resolve().parents[1]
-    if root.is_dir():
-        archive = Path(tempfile.mkdtemp(prefix="package-")) / f"{root.name}.zip"
-        with zipfile.ZipFile(archive, "w") as out:
-            for source in sorted(root.rglob("*.py")):
-                out.write(source, source.relative_to(root.parent))
-        context.addPyFile(str(archive))
-    context._shipped_package = True
