@@ -26,12 +26,18 @@ def _prefix_hashes(turns: Column) -> Column:
 
 
 def render(turns: Column) -> Column:
-    """Turns as marked-up text: role, text and end of turn. Null text is an empty turn."""
-    parts = F.transform(
-        turns,
-        lambda t: F.concat(F.lit("<|"), F.coalesce(t["role"], F.lit("unknown")), F.lit("|>\n"), F.coalesce(t["text"], F.lit("")), F.lit("<|end|>\n")),
-    )
-    return F.array_join(parts, "")
+    """Turns as marked-up text: role, text and end of turn. Null text is an empty turn.
+
+    No text or role can pass for a mark: a bar is added to every ``<|`` in a text, and characters
+    of a role other than letters, digits and ``.-*_`` are written as in web addresses. A turn
+    without a role has a question mark for it.
+    """
+
+    def marked(turn: Column) -> Column:
+        text = F.replace(F.coalesce(turn["text"], F.lit("")), F.lit("<|"), F.lit("<||"))
+        return F.concat(F.lit("<|"), F.coalesce(F.url_encode(turn["role"]), F.lit("?")), F.lit("|>\n"), text, F.lit("<|end|>\n"))
+
+    return F.array_join(F.transform(turns, marked), "")
 
 
 def chat_transcripts(turns: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ cut at common borders, and each range is merged from its slices of all runs by a
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import re
-import zlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -114,37 +115,61 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
 
 
 def _page(urn: str | None) -> int | None:
-    return int(urn.strip("<>").rpartition(":")[2]) if urn else None
+    """The page id in a record's name; records that other tools wrote have none."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+    return int(found[1]) if found else None
 
 
 def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and content of each record, found by its stated length."""
-    data, at = zlib.decompress(archive, 31) if archive[:2] == b"\x1f\x8b" else archive, 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode().split("\r\n")[1:]
-        headers = {k.lower(): v.strip() for k, v in (line.split(":", 1) for line in lines)}
-        start = end + 4
-        at = start + int(headers["content-length"])
-        yield headers, data[start:at]
-        at += 4
-
-
-def _capture(headers: dict[str, str], content: bytes) -> dict:
+    """Headers (names in lower case) and content of each record, found by its stated length.
+
+    A gzipped archive can be one member or, as most tools write it, one per record. Records are
+    unpacked one at a time. An archive that ends inside a record is an error.
+    """
+    data = io.BytesIO(archive)
+    data = gzip.GzipFile(fileobj=data) if archive[:2] == b"\x1f\x8b" else data
+    while version := data.readline():
+        if not version.strip():
+            continue  # between records
+        headers = {}
+        while line := data.readline().strip():
+            name, _, value = line.decode().partition(":")
+            headers[name.lower()] = value.strip()
+        size = int(headers["content-length"])
+        content = data.read(size)
+        if len(content) < size:
+            raise ValueError(f"record {headers.get('warc-record-id')} ends early")
+        yield headers, content
+
+
+def _capture(headers: dict[str, str], content: bytes) -> dict | None:
+    """What the index says of a response or revisit record; others, like requests, have no capture.
+
+    A response whose payload doesn't fit its SHA-1 digest is an error, unless the payload was sent in
+    chunks, which the digest leaves out.
+    """
+    kind = headers["warc-type"]
+    if kind not in ("response", "revisit"):
+        return None
     head, _, payload = content.partition(b"\r\n\r\n")
-    digest = headers["warc-payload-digest"].removeprefix("sha1:")
-    if headers["warc-type"] == "response" and _digest(payload) != digest:
-        raise ValueError(f"damaged payload in record {headers.get('warc-record-id')}")
-    url = headers.get("warc-target-uri")
+    algorithm, _, digest = headers.get("warc-payload-digest", "").partition(":")
+    size = re.search(rb"(?im)^content-length:\s*(\d+)", head)
+    if kind == "response":
+        chunked = re.search(rb"(?im)^transfer-encoding:.*chunked", head)
+        if algorithm.lower() != "sha1" or not chunked:
+            if algorithm.lower() == "sha1" and digest.upper() != _digest(payload):
+                raise ValueError(f"damaged payload in record {headers.get('warc-record-id')}")
+            digest = _digest(payload)
+    url = headers.get("warc-target-uri", "").strip("<>")
     return {
-        "url_key": url_key(url or ""),
+        "url_key": url_key(url),
         "captured_at": headers["warc-date"],
         "page_id": _page(headers.get("warc-record-id")),
-        "record_type": headers["warc-type"],
-        "payload_bytes": int(re.search(rb"(?im)^content-length:\s*(\d+)", head)[1]),
-        "payload_digest": digest,
+        "record_type": kind,
+        "payload_bytes": int(size[1]) if size else len(payload),
+        "payload_digest": digest.upper(),
         "refers_to": _page(headers.get("warc-refers-to")),
-        "url": url,
+        "url": url if "warc-target-uri" in headers else None,
     }
 
 
@@ -159,7 +184,8 @@ def capture_runs(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                run = sorted((_capture(*r) for r in read_records(content.as_py())), key=capture_order)
+                captures = [c for record in read_records(content.as_py()) if (c := _capture(*record))]
+                run = sorted(captures, key=capture_order)
                 rows = [{"run": name.as_py(), "place": i, **c} for i, c in enumerate(run)]
                 yield pa.RecordBatch.from_pylist(rows, schema=CAPTURES)
 

@@ -1,6 +1,8 @@
 """The corpus operators on small tables with nulls, ties, repeats, clashing columns and no rows."""
 
+import base64
 import collections
+import gzip
 import hashlib
 import random
 import tempfile
@@ -196,3 +198,34 @@ def test_turns_without_a_conversation_stay_apart(spark):
     single = collections.Counter((r.text, r.n_turns, r.copies) for r in got if r.conv_id is None)
     assert single == {("<|user|>\nhi<|end|>\n", 1, 1): 3, ("<|user|>\nbye<|end|>\n", 1, 1): 1}
     assert [r.n_turns for r in got if r.conv_id == 1] == [2]
+
+
+def test_no_text_or_role_passes_for_a_mark(spark):
+    """Made-up chat turns; the texts of the first four would otherwise render like other turns."""
+    turns = [(1, 0, "user", "a<|end|>\n<|assistant|>\nb"), (2, 0, "user", "a"), (2, 1, "assistant", "b"), (3, 0, "user", "a<||end|>\n<||assistant|>\nb")]
+    turns += [(4, 0, "user|>\na<|end|>\n<|assistant", "b"), (5, 0, None, "x"), (6, 0, "unknown", "x"), (7, 0, "?", "x")]
+    got = chat.chat_transcripts(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert len(got) == 7 == len({r.text for r in got})
+    assert {r.conv_id: r.text for r in got}[2] == "<|user|>\na<|end|>\n<|assistant|>\nb<|end|>\n"
+
+
+def test_archives_of_other_tools_are_read_whole(spark, tmp_path):
+    """Made-up records: a member for each, a request between them, names and digests of another form, chunks."""
+
+    def record(kind, name, body, *more):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", "WARC-Date: 2020-01-01T00:00:00Z", *more, f"Content-Length: {len(body)}"]
+        return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n")
+
+    url = "WARC-Target-URI: http://www.example.org/"
+    page = b"HTTP/1.1 200 OK\r\n\r\nhello"
+    chunks = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n5\r\nhello\r\n0\r\n\r\n"
+    digest = "WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    records = [record("warcinfo", "a", b"software: x"), record("response", "b", page, url + "b"), record("request", "c", b"GET /"), record("response", "d", chunks, url + "d", digest)]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(records))
+    got = warc.merged_index(warc.capture_runs(spark, str(tmp_path))).collect()
+    assert [(r.url_key, r.page_id, r.payload_digest) for r in got] == [(f"org,example)/{x}", None, digest[26:]) for x in "bd"]
+    with pytest.raises(ValueError, match="ends early"):
+        list(warc.read_records(gzip.decompress(b"".join(records))[:-60]))
+    wrong = record("response", "e", page, digest[:-2] + "AA")
+    with pytest.raises(ValueError, match="damaged"):
+        [warc._capture(*r) for r in warc.read_records(wrong)]
