@@ -51,6 +51,7 @@ class ToxicityModel:
     keys: np.ndarray
     odds: np.ndarray
     rate: float
+    decay: float
     edges: np.ndarray
     chances: np.ndarray
 
@@ -86,9 +87,9 @@ class ToxicityModel:
     def surprise(self, score: float, size: int) -> float:
         """Minus the logarithm of how many passages this high ``size`` clean words hold by chance.
 
-        For sums of log-odds the law's decay is 1; its scale is the rate of positive words.
+        The law's scale is the rate of positive words, its decay that of sums in clean text.
         """
-        return score - np.log(max(self.rate * size, 1e-9))
+        return self.decay * score - np.log(max(self.rate * size, 1e-9))
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return np.interp(evidence, self.edges, self.chances)
@@ -98,22 +99,24 @@ def maximal_segments(positive: np.ndarray, before: np.ndarray) -> list[tuple[int
     """All maximal runs with a positive sum, disjoint, in time linear in the positive words.
 
     ``positive`` has the places of positive scores in order, ``before`` the sum of all scores
-    before each place. A run joins an earlier one when together they beat both.
+    before each place. A run joins an earlier one when together they beat both. Each run knows the
+    last earlier one that begins lower, so those in between are never looked at again.
     """
-    runs: list[tuple[int, int, float, float]] = []
+    runs: list[tuple[int, int, float, float, int]] = []
     for place in positive.tolist():
-        start, end, low, high = place, place + 1, before[place], before[place + 1]
-        while runs:
+        start, low, high = place, before[place], before[place + 1]
+        back = len(runs) - 1
+        while True:
             # Runs that begin higher than this one can't be part of a better run.
-            back = len(runs) - 1
             while back >= 0 and runs[back][2] >= low:
-                back -= 1
+                back = runs[back][4]
             if back < 0 or runs[back][3] >= high:
                 break
-            start, low = runs[back][0], runs[back][2]
+            start, _, low, _, lower = runs[back]
             del runs[back:]
-        runs.append((start, end, low, high))
-    return [(start, end, high - low) for start, end, low, high in runs]
+            back = lower
+        runs.append((start, place + 1, low, high, back))
+    return [(start, end, high - low) for start, end, low, high, _ in runs]
 
 
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,21 +186,41 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     p = np.clip(np.array(list(rates.values())), 1e-6, 1 - 1e-6)
     odds = np.log(p / (1 - p)) - np.log(base / (1 - base))
     order = np.argsort(keys)
-    model = ToxicityModel(keys[order], odds[order], 1e-4, np.array([0.0]), np.array([0.0]))
+    model = ToxicityModel(keys[order], odds[order], 1e-4, 1.0, np.array([0.0]), np.array([0.0]))
     return _calibrated(sample, model, base) if toxic else model
 
 
+#: Bounds of the decay; clean text without any positive word would allow every one.
+_LEAST_DECAY, _MOST_DECAY = 0.25, 2.0
+
+
+def _decay(scores: np.ndarray, shares: np.ndarray) -> float:
+    """The positive factor that gives the scores' exponentials a mean of 1, by bisection."""
+    low, high = _LEAST_DECAY, _MOST_DECAY
+    for _ in range(40):
+        middle = (low + high) / 2
+        low, high = (middle, high) if shares @ np.exp(middle * scores) < 1 else (low, middle)
+    return low
+
+
 def _calibrated(sample: DataFrame, model: ToxicityModel, base: float) -> ToxicityModel:
-    """Set the rate of positive words in clean text, then the chance of the label by evidence."""
+    """Fit the extreme-value law to clean text, then the chance of the label by evidence.
+
+    The law's decay is the factor at which the exponentials of the words' scores have a mean of 1.
+    """
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_slices(batch.column("text")):
                 _, scores = model.word_scores(piece)
-                yield pa.RecordBatch.from_arrays([pa.array([len(scores)]), pa.array([int((scores > 0).sum())])], ["n", "up"])
-
-    n, up = sample.filter("toxic = 0").mapInArrow(words, "n long, up long").agg(F.sum("n"), F.sum("up")).first()
-    model.rate = ((up or 0) + 1) / ((n or 0) + 1)
+                score, n = np.unique(scores, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(score), pa.array(n)], ["score", "n"])
+
+    # There are as many different scores as known words at most, and the model holds these already.
+    clean = sample.filter("toxic = 0").mapInArrow(words, "score double, n long").groupBy("score").agg(F.sum("n").alias("n")).toArrow()
+    score, n = clean.column("score").to_numpy(), clean.column("n").to_numpy()
+    model.rate = (n[score > 0].sum() + 1) / (n.sum() + 1)
+    model.decay = _decay(score, n / max(n.sum(), 1))
 
     steps = F.least(F.floor(F.col("evidence") * 2), F.lit(80))
     bins = _scored(sample, model, "toxic").groupBy(steps.alias("step")).agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))

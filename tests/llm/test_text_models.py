@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
@@ -132,3 +133,16 @@ def test_removed_leaks_leave_none_behind():
     automaton = decontamination.SuffixAutomaton.build([("i", hashes)], window=5)
     text = b"Before, K1 k2 k1 k2 k3 k4 k5 k3 k4 k5! after"
     assert re.findall(rb"\w+", decontamination.without_leaks(text, [automaton])) == [b"Before", b"after"]
+
+
+def test_long_ordinary_text_is_scanned_in_linear_time():
+    """Each positive word begins lower than all before it; looking at those again would take hours."""
+    scores = np.tile([0.5, -1.0], 200_000)
+    found = toxicity.maximal_segments(np.flatnonzero(scores > 0), np.append(0.0, np.cumsum(scores)))
+    assert len(found) == 200_000 and {round(score, 6) for *_, score in found} == {0.5}
+
+
+def test_decay_of_sums_in_clean_text():
+    decay = toxicity._decay(np.array([-1.0, 2.0]), np.array([0.9, 0.1]))
+    assert 0.9 * np.exp(-decay) + 0.1 * np.exp(2 * decay) == pytest.approx(1.0)
+    assert toxicity._decay(np.array([-1.0]), np.array([1.0])) == pytest.approx(2.0)
