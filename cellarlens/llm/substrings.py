@@ -25,7 +25,7 @@ from cellarlens.llm.storage import stored
 from cellarlens.llm.text_arrays import find_words, hash_windows, hash_words, mixed, text_slices
 
 #: Bytes of text whose windows one bucket counts.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 5 << 20
 #: Text hashed at once; larger slices settle more windows where they are.
 _SLICE = 1 << 20
 #: Bits of the filters that tell keys that are not in a table, 8 MB each.
@@ -112,6 +112,13 @@ def _packets(buckets: int, length: int, key_of: Callable[..., np.ndarray]):
     return pack
 
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """The parts end to end; they are let go, so that no more than one copy stays in memory."""
+    whole = np.concatenate(parts)
+    parts.clear()
+    return whole
+
+
 def _shared_windows(ranges: int):
     """Find the windows of one bucket that documents lose, packed per range of documents."""
 
@@ -124,10 +131,10 @@ def _shared_windows(ranges: int):
             ids.append(np.repeat(np.cumsum(_numbers(packet["ids"], np.int64)), counts))
             open_.append(np.unpackbits(np.frombuffer(packet["settled"], np.uint8), count=len(starts[-1])) == 0)
             hashes.append(np.frombuffer(packet["hashes"], np.uint64))
-        asked = np.concatenate(open_)
+        asked = _joined(open_)
         lost = ~asked
-        lost[asked] = _first_holders(np.concatenate(hashes), np.concatenate(ids)[asked])
-        key, start = np.concatenate(keys)[lost], np.concatenate(starts)[lost]
+        lost[asked] = _first_holders(_joined(hashes), _joined(ids)[asked])
+        key, start = _joined(keys)[lost], _joined(starts)[lost]
         part = _share(mixed(key.view(np.uint64)), ranges)
         order = np.lexsort((start, key, part))
         key, start, part = key[order], start[order], part[order]
