@@ -15,7 +15,7 @@ PLACE = ("Store", "Brand")
 YEAR_END = dt.date(2024, 12, 31)
 
 
-def _between(column: str, first: dt.date, last: dt.date) -> Column:
+def between_dates(column: str, first: dt.date, last: dt.date) -> Column:
     """Whether a timestamp's calendar date lies in a range, as a filter that reaches the scan."""
     return (F.col(column) >= F.lit(first)) & (F.col(column) < F.lit(last + dt.timedelta(days=1)))
 
@@ -29,7 +29,7 @@ def _summed(parts: dict[str, DataFrame]) -> DataFrame:
     return lines.groupBy(*PLACE).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in parts])
 
 
-def _list_cost(prices: DataFrame) -> DataFrame:
+def list_cost(prices: DataFrame) -> DataFrame:
     return prices.groupBy("Brand").agg(F.max("PurchasePrice").alias("list_cost"))
 
 
@@ -45,10 +45,10 @@ def stock_reconciliation(
     units = _summed(
         {
             "opening_units": begin.select(*PLACE, F.col("onHand").alias("units")),
-            "received_units": purchases.where(_between("ReceivingDate", first, last)).select(
+            "received_units": purchases.where(between_dates("ReceivingDate", first, last)).select(
                 *PLACE, F.col("Quantity").alias("units")
             ),
-            "sold_units": sales.where(_between("SalesDate", first, last)).select(
+            "sold_units": sales.where(between_dates("SalesDate", first, last)).select(
                 *PLACE, F.col("SalesQuantity").alias("units")
             ),
             "counted_units": end.select(*PLACE, F.col("onHand").alias("units")),
@@ -58,7 +58,7 @@ def stock_reconciliation(
     gaps = units.withColumn("expected_units", expected).withColumn(
         "gap_units", F.col("counted_units") - F.col("expected_units")
     )
-    return gaps.join(_list_cost(prices), "Brand", "left").select(
+    return gaps.join(list_cost(prices), "Brand", "left").select(
         *PLACE,
         "opening_units",
         "received_units",
@@ -85,7 +85,7 @@ def stock_ageing(end: DataFrame, purchases: DataFrame, prices: DataFrame, year_e
         .withColumn("on_hand", F.lit(None).cast("long"))
     )
     stock = end.groupBy(*PLACE).agg(F.sum("onHand").cast("long").alias("on_hand")).where("on_hand > 0")
-    older = stock.join(_list_cost(prices), "Brand", "left").select(
+    older = stock.join(list_cost(prices), "Brand", "left").select(
         *PLACE,
         F.lit(None).cast("date").alias("received_on"),
         F.col("list_cost").alias("unit_cost"),
@@ -120,7 +120,7 @@ def stockout_risk(
     Demand is the mean of the last ``window`` days, returns subtracted. The lead time is the
     brand's mean over all stores, null if none of its orders has arrived yet.
     """
-    recent = _between("SalesDate", year_end - dt.timedelta(days=window - 1), year_end)
+    recent = between_dates("SalesDate", year_end - dt.timedelta(days=window - 1), year_end)
     units = _summed(
         {
             "on_hand": end.select(*PLACE, F.col("onHand").alias("units")),
@@ -150,14 +150,18 @@ def stockout_risk(
 def stock_transfers(
     end: DataFrame, sales: DataFrame, purchases: DataFrame, year_end: dt.date = YEAR_END, window: int = 90
 ) -> DataFrame:
-    """Which store can send how many units of a brand to which store that is about to run out of it.
+    """Which store can send how many units of a brand to which store that is about to run out of it."""
+    return match_transfers(stockout_risk(end, sales, purchases, year_end, window), window)
 
-    A store lacks its :func:`stockout_risk` units, rounded up; one that lacks none can spare what it
+
+def match_transfers(risk: DataFrame, window: int = 90) -> DataFrame:
+    """The transfers between the stores of a :func:`stockout_risk` report over ``window`` days.
+
+    A store lacks its short units, rounded up; one that lacks none can spare what it
     has beyond the units sold in the window. Of each brand, spare and lacking units are laid end to
     end, largest store first, and those at the same place belong together. So no pairs of stores
     are tried, and each brand takes one pass over its sorted ends.
     """
-    risk = stockout_risk(end, sales, purchases, year_end, window)
     lacking = F.ceil(F.coalesce("short_units", F.lit(0.0)))
     sold = F.greatest(F.rint(F.col("daily_units") * window).cast("long"), F.lit(0))
     units = risk.select(
