@@ -15,7 +15,7 @@ from cellarlens.llm.storage import stored
 
 def _prefix_hashes(turns: Column) -> Column:
     """One hash per turn, of all turns up to it; the place of a hash tells the number of turns."""
-    text = lambda x: F.coalesce(x, F.lit("\0"))
+    text = lambda x: F.coalesce(x, F.lit("\0"))
     return F.aggregate(
         turns,
         F.array().cast("array<bigint>"),

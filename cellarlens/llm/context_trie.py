@@ -133,7 +133,7 @@ class ContextTrie:
         next_total = total[parent] - excluded if len(total) else total
         next_escape = escapes[parent] - DISCOUNT * distinct if len(total) else total
         certain = (next_total < 0.1) | (next_escape < 0.1)
-        log = lambda x: np.log(np.where(certain, 1, x)).astype(np.float32)
+        log = lambda x: np.log(np.where(certain, 1, x)).astype(np.float32)
         of = np.repeat(np.arange(len(contexts)), distinct.astype(np.int64))
         return cls(
             depth,

@@ -79,7 +79,7 @@ def _cuts(ranked: DataFrame, targets: DataFrame, rows: int) -> DataFrame:
     goals = targets.withColumn("_whole", F.floor(ratio + 1e-9).cast("int")).withColumn(
         "_extra", F.greatest(F.lit(0.0), F.col("target") - F.col("_whole") * F.col("source_size"))
     )
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
+    same = lambda a, b: a["source"].eqNullSafe(b["source"])
     spotted = ranked.select("source", "_rank", "_size", spot.alias("_range"))
     sums = spotted.groupBy("source", "_range").agg(F.sum("_size").alias("_words"))
     upto = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -142,7 +142,7 @@ def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def close_links(distinct: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints ``bits`` within :data:`MOST_BITS`."""
     half = (1 << 32) - 1
-    asked = lambda own: F.concat(
+    asked = lambda own: F.concat(
         F.array(own),
         F.transform(
             F.filter(F.sequence(F.lit(0), F.lit(31)), lambda i: F.expr("1L").bitwiseAND(F.call_function("shiftrightunsigned", own, i)) == 0),

@@ -229,3 +229,32 @@ def test_archives_of_other_tools_are_read_whole(spark, tmp_path):
     wrong = record("response", "e", page, digest[:-2] + "AA")
     with pytest.raises(ValueError, match="damaged"):
         [warc._capture(*r) for r in warc.read_records(wrong)]
+
+
+@pytest.mark.parametrize("spread", [1, 12])
+def test_nearest_vectors_over_many_blocks(spark, monkeypatch, spread):
+    """Lengths that are alike or span twelve powers of two, with repeated, opposite and zero vectors."""
+    monkeypatch.setattr(topk, "ROWS_PER_BLOCK", 40)
+    monkeypatch.setattr(topk, "QUERIES_PER_BLOCK", 7)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(400, 5)) * 2.0 ** rng.integers(0, spread, (400, 1))
+    vectors[50:150] = vectors[7]
+    vectors[150:160] = -vectors[7]
+    vectors[160:170] = 0
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    held = topk.quantised(df)
+    got = collections.defaultdict(list)
+    for r in topk.top_k(held.filter("vec_id % 20 = 0"), held, 6).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    whole = np.floor(64 * vectors).astype(np.int64)
+    for q in range(0, 400, 20):
+        exact = whole @ whole[q]
+        want = [j for j in np.lexsort((np.arange(400), -exact)) if j != q][:6]
+        assert got[q] == [(j, exact[j]) for j in want]
+
+
+def test_vectors_are_dealt_from_the_longest_down(monkeypatch):
+    monkeypatch.setattr(topk, "ROWS_PER_BLOCK", 10)
+    assert topk._deal_blocks({0: 0}) == ([0], [1])
+    # 25 rows of band 3 fill three blocks; bands 2 to 0 share the next one
+    assert topk._deal_blocks({3: 25, 2: 4, 0: 5}) == ([3, 3, 3, 0], [4, 4, 4, 3])
