@@ -71,7 +71,7 @@ def test_last_quarter_equals_the_tiers_of_the_year(spark, sf0001):
 
 def test_quarters_count_what_was_known_and_allow_equal_edges(spark):
     """Four made-up vendors; in the first quarter only one has traded, so that tiers have no edges."""
-    day = lambda m: dt.datetime(2024, m, 28, 23, 59)
+    day = lambda m: dt.datetime(2024, m, 28, 23, 59)
     bought = [(v, f"V{v}", day(1 if v == 1 else 5), 10.0, 5) for v in range(1, 5)]
     sold = [(v, day(2 if v == 1 else 6), 10.0 * v, 1.0, v) for v in range(1, 5)] + [(1, day(9), 500.0, 1.0, 50)]
     stock = spark.createDataFrame([(v, 1) for v in range(1, 5)], "VendorNumber long, onHand long")

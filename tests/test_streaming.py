@@ -101,7 +101,7 @@ def _arrivals(spark, rows, schema):
 
 
 def test_daily_margin_uses_the_latest_cost_on_or_before_the_sale(spark):
-    at = lambda month, day, hour=23: dt.datetime(2024, month, day, hour, 30)
+    at = lambda month, day, hour=23: dt.datetime(2024, month, day, hour, 30)
     purchases = spark.createDataFrame(
         [(1, 10, 2.0, at(1, 5)), (1, 10, 2.5, at(3, 1, 1)), (1, 10, 2.25, at(3, 1)), (1, 10, 2.5, at(4, 1)), (1, 10, 0.0, at(5, 1)), (1, 10, 3.1, at(6, 1)), (2, 10, 9.0, at(1, 1))],
         "VendorNumber long, Brand long, PurchasePrice double, PODate timestamp_ntz",
@@ -130,7 +130,7 @@ def test_daily_margin_uses_the_latest_cost_on_or_before_the_sale(spark):
 
 def test_late_invoices_in_any_order_of_arrival(spark):
     """Orders: 1 invoiced in time, 2 too late, 3 never, 4 not due yet, 5 not received, 6 in time by its first invoice."""
-    day = lambda month, day: dt.datetime(2024, month, day, 23, 0)
+    day = lambda month, day: dt.datetime(2024, month, day, 23, 0)
     lines = [(1, 7, day(3, 1), 10.0), (2, 8, day(3, 1), 5.5), (2, 7, day(2, 1), None), (2, 8, None, 5.5), (3, 9, day(12, 1), None), (4, 9, day(12, 2), 1.0), (5, 9, None, 1.0), (6, 9, day(1, 1), 1.0)]
     bills = [(1, day(3, 31)), (2, day(3, 3)), (6, day(4, 1)), (6, day(1, 31)), (99, day(1, 1))]
     expected = {(2, 7, dt.date(2024, 2, 1), dt.date(2024, 3, 2), 11.0), (3, 9, dt.date(2024, 12, 1), dt.date(2024, 12, 31), None)}
