@@ -115,7 +115,8 @@ def group_close(bits: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
 
 def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each run of equal keys; rows come sorted by key, runs may cross batches."""
-    key, bits = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    nothing = np.zeros(0, np.int64)
+    open_run = [(nothing, nothing)]
 
     def links(key: np.ndarray, bits: np.ndarray) -> pa.RecordBatch:
         edges = np.flatnonzero(np.r_[True, key[1:] != key[:-1], True]) if len(key) else np.zeros(1, np.int64)
@@ -129,14 +130,19 @@ def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             right.append(own[group[linked]])
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (left, right)], ["a", "b"])
 
+    def joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+        return [np.concatenate(x) for x in zip(*parts, strict=True)]
+
     for batch in batches:
-        key = np.append(key, batch.column("key").to_numpy())
-        bits = np.append(bits, batch.column("bits").to_numpy())
-        if len(key):
-            open_run = np.searchsorted(key, key[-1])
-            yield links(key[:open_run], bits[:open_run])
-            key, bits = key[open_run:], bits[open_run:]
-    yield links(key, bits)
+        key, bits = batch.column("key").to_numpy(), batch.column("bits").to_numpy()
+        if not len(key):
+            continue
+        last = np.searchsorted(key, key[-1])
+        if last or (len(open_run) > 1 and open_run[-1][0][-1] != key[0]):
+            yield links(*joined([*open_run, (key[:last], bits[:last])]))
+            open_run = [(nothing, nothing)]
+        open_run.append((key[last:], bits[last:]))
+    yield links(*joined(open_run))
 
 
 def close_links(distinct: DataFrame) -> DataFrame:

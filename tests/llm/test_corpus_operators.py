@@ -258,3 +258,11 @@ def test_vectors_are_dealt_from_the_longest_down(monkeypatch):
     assert topk._deal_blocks({0: 0}) == ([0], [1])
     # 25 rows of band 3 fill three blocks; bands 2 to 0 share the next one
     assert topk._deal_blocks({3: 25, 2: 4, 0: 5}) == ([3, 3, 3, 0], [4, 4, 4, 3])
+
+
+def test_texts_of_one_zero_character_are_not_taken_for_emptied_ones(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, "\0"), (2, passage), (3, None), (4, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    kept = decontamination.decontaminated(docs, benchmark).collect()
+    assert sorted(tuple(r) for r in kept) == [(1, "\0"), (3, None), (4, "")]

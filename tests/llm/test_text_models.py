@@ -146,3 +146,20 @@ def test_decay_of_sums_in_clean_text():
     decay = toxicity._decay(np.array([-1.0, 2.0]), np.array([0.9, 0.1]))
     assert 0.9 * np.exp(-decay) + 0.1 * np.exp(2 * decay) == pytest.approx(1.0)
     assert toxicity._decay(np.array([-1.0]), np.array([1.0])) == pytest.approx(2.0)
+
+
+def test_links_do_not_depend_on_how_rows_are_batched():
+    """A run of equal keys may end within a batch, at its end, or go on over several."""
+    rng = np.random.default_rng(4)
+    key = np.sort(rng.integers(0, 9, 400))
+    bits = rng.integers(0, 1 << 7, 400)
+
+    def links(size):
+        cuts = [pa.RecordBatch.from_arrays([pa.array(x[at : at + size]) for x in (key, bits)], ["key", "bits"]) for at in range(0, 400, size)]
+        found = [b.to_pydict() for b in simhash._link_batches(iter([cuts[0].slice(0, 0), *cuts]))]
+        return [pair for f in found for pair in zip(f["a"], f["b"], strict=True)]
+
+    whole = links(400)
+    assert whole and all(links(size) == whole for size in (1, 7, 40, 399))
+    ends = np.flatnonzero(np.diff(key)) + 1
+    assert len(ends) == 8 and links(int(ends[0])) == whole
