@@ -277,7 +277,9 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         return pa.array(out, pa.string())
 
     # A lone zero character stands for "nothing left" until the row is dropped, unless the text was one before.
-    clean = docs.withColumn("text", F.struct(F.col("text").alias("before"), cleaned("text").alias("after")))
+    # Spark repeats a deterministic function in the filter below and would search every text twice.
+    once = cleaned.asNondeterministic()
+    clean = docs.withColumn("text", F.struct(F.col("text").alias("before"), once("text").alias("after")))
     emptied = (F.col("text.after") == "\0") & (F.col("text.before") != "\0")
     clean = clean.filter(~F.coalesce(emptied, F.lit(False))).withColumn("text", F.col("text.after"))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean

@@ -119,6 +119,14 @@ def test_leaks_are_counted_and_cut(spark, docs, none):
     assert decontamination.contamination(none, items.limit(0)).count() == 0
 
 
+def test_benchmark_passages_are_searched_for_once(spark, docs):
+    """A second search in the same task would take as much time and as many Python workers again."""
+    items = spark.createDataFrame([("a", "one two")], "item_id string, text string")
+    for table in (docs, docs.selectExpr("*", "length(text) n_chars")):
+        plan = decontamination.decontaminated(table, items)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
 def test_toxic_texts_score_higher_on_unseen_documents(spark, docs):
     # invented insults for the test
     text = lambda i: " ".join(f"plain{(i * k) % 97}" for k in range(1, 40)) + (" grumblofool grumblonit" if i % 5 == 0 else "")
